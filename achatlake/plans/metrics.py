@@ -164,12 +164,16 @@ def rank_by_revenue(summary: DataFrame, key: str, name: str = "rang") -> DataFra
     return ranked.withColumn(name, F.col(name).cast("int"))
 
 
-# Per grain: the period label and the period's first day, from its rollup.
-GRAINS = {
-    "day": (D.iso_date("date"), F.col("date")),
-    "week": (F.col("semaine"), F.to_date(F.substring("semaine", 1, 10))),
-    "month": (F.col("mois"), F.to_date(F.concat(F.col("mois"), F.lit("-01")))),
-}
+GRAINS = ("day", "week", "month")
+
+
+def _period(grain: str):
+    """The period label and the period's first day, from its rollup."""
+    if grain == "day":
+        return D.iso_date("date"), F.col("date")
+    if grain == "week":
+        return F.col("semaine"), F.to_date(F.substring("semaine", 1, 10))
+    return F.col("mois"), F.to_date(F.concat(F.col("mois"), F.lit("-01")))
 
 
 def time_series(rollup: DataFrame, grain: str = "month") -> DataFrame:
@@ -180,7 +184,7 @@ def time_series(rollup: DataFrame, grain: str = "month") -> DataFrame:
     """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {sorted(GRAINS)}")
-    label, start = GRAINS[grain]
+    label, start = _period(grain)
     series = rollup.select(label.alias("periode"), start.alias("period_start"), "ca_total", "nb_achats")
     ranked = rank_small(series, [F.col("period_start").asc()], "rang")
     return ranked.withColumn("rang", F.col("rang").cast("int"))
