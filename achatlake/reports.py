@@ -370,3 +370,132 @@ def refresh_time_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 
 def publish_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     return freshness.publish_volume_daily(Inputs(spark, root).log)
+
+
+# ---------------------------------------------------------------- stored layers
+# These run the layer jobs into a new folder under the shared checkpoint
+# folder (spark.checkpoint.dir) and report on what was stored.
+
+def _new_lake(spark: SparkSession, purpose: str):
+    from achatlake.session import work_folder
+    from achatlake.sources.lake import Lake
+    return Lake(work_folder(spark, purpose))
+
+
+def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land both raw tables as the bronze layer; rows landed per table."""
+    from achatlake.plans import jobs
+    return jobs.bronze_ingest(spark, root, _new_lake(spark, "bronze-ingest"))
+
+
+def silver_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store both silver tables; the cleaning report."""
+    from achatlake.plans import jobs
+    lake = _new_lake(spark, "silver-job")
+    jobs.bronze_ingest(spark, root, lake)
+    return jobs.silver_job(spark, lake, as_of)
+
+
+def gold_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store the nine gold tables; row count of each."""
+    from achatlake.plans import jobs
+    lake = _new_lake(spark, "gold-job")
+    jobs.bronze_ingest(spark, root, lake)
+    jobs.silver_job(spark, lake, as_of)
+    return jobs.gold_job(spark, lake)
+
+
+def _published_lake(spark: SparkSession, root: str, as_of: str, purpose: str):
+    from achatlake.plans import jobs
+    lake = _new_lake(spark, purpose)
+    jobs.bronze_ingest(spark, root, lake)
+    jobs.silver_job(spark, lake, as_of)
+    jobs.gold_job(spark, lake)
+    return lake
+
+
+def publish_tables(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                   prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Publish the nine gold tables; outcome per table."""
+    from achatlake.plans import jobs
+    lake = _published_lake(spark, root, as_of, "publish")
+    return jobs.publish_tables(spark, lake, prefix)
+
+
+def refresh_log_append(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                       prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Publish once and return the log rows that run appended."""
+    import uuid
+
+    from achatlake.plans import jobs
+    lake = _published_lake(spark, root, as_of, "refresh-log")
+    run_id = uuid.uuid4().hex
+    jobs.publish_tables(spark, lake, prefix, run_id=run_id)
+    return (jobs.read_refresh_log(spark, lake).where(F.col("run_id") == run_id)
+            .select("collection", "write_start", "write_end", "duration_seconds", "record_count", "logged_at"))
+
+
+def end_to_end_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                   prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Run every layer in order; status per layer."""
+    from achatlake.plans import jobs
+    return jobs.end_to_end_job(spark, root, _new_lake(spark, "end-to-end"), as_of, prefix)
+
+
+def table_row_counts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Row count of every stored table, bronze through gold."""
+    from achatlake.config import GOLD_TABLES
+    lake = _published_lake(spark, root, as_of, "row-counts")
+    tables = ([("bronze", "bronze_clients", "bronze_clients"), ("bronze", "bronze_achats", "bronze_achats"),
+               ("silver", "clean_clients", "clients"), ("silver", "clean_achats", "achats")]
+              + [("gold", t, t) for t in GOLD_TABLES])
+    parts = [lake.read(spark, layer if layer != "bronze" else "bronze", stored)
+             .agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+             for layer, name, stored in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def scan_published(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                   prefix: str = DEFAULT_PREFIX, name: str = "ca_par_pays") -> DataFrame:
+    """Read a published gold collection back by its short name."""
+    from achatlake.plans import jobs
+    from achatlake.schemas import GOLD_SCHEMAS
+    from achatlake.sources.documents import read_collection
+    lake = _published_lake(spark, root, as_of, "scan-published")
+    if name in jobs.GOLD_TABLES:
+        jobs.publish_tables(spark, lake, prefix, tables=[name])
+    return read_collection(spark, lake.store, prefix + name, GOLD_SCHEMAS.get(name, GOLD_SCHEMAS["ca_par_pays"]))
+
+
+def sink_documents(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Replace a collection with the fact, then read it back."""
+    from achatlake.schemas import FACT_ACHATS
+    from achatlake.sources.documents import read_collection, write_collection
+    store = _new_lake(spark, "documents").store
+    write_collection(Inputs(spark, root, as_of).fact, store, "fact_achats")
+    return read_collection(spark, store, "fact_achats", FACT_ACHATS)
+
+
+def sink_csv(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store the silver customers as headed CSV (twice: the second replaces
+    the first) and read them back with their declared types."""
+    from achatlake.schemas import CLIENTS
+    from achatlake.sources.csv import read_csv, write_csv
+    path = _new_lake(spark, "csv").path("silver", "clients_csv")
+    clients = Inputs(spark, root, as_of).clients
+    write_csv(clients, path)
+    write_csv(clients, path)
+    return read_csv(spark, path, CLIENTS)
+
+
+def fact_partitioned_write(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                           mois: str = "2026-06") -> DataFrame:
+    """Store the fact by month, then read back only one month."""
+    from achatlake.plans.storage import read_fact_month, write_fact_by_month
+    path = _new_lake(spark, "fact-by-month").path("gold", "fact_achats_by_month")
+    write_fact_by_month(Inputs(spark, root, as_of).fact, path)
+    return read_fact_month(spark, path, mois)
