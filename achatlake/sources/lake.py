@@ -45,3 +45,41 @@ class Lake:
             return True
         except AnalysisException:
             return False
+
+
+class VersionedTable:
+    """A table replaced by whole versions, for jobs that read and rewrite it.
+
+    Version n lives in ``<path>/version=<n>``; ``<path>/_versions`` is an
+    append-only list of committed versions. A crash before the list is
+    appended leaves an uncommitted folder that the next commit overwrites,
+    so readers only ever see committed versions.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    @property
+    def manifest(self) -> str:
+        return f"{self.path}/_versions"
+
+    def current_version(self, spark: SparkSession) -> int | None:
+        try:
+            row = spark.read.parquet(self.manifest).agg({"version": "max"}).first()
+        except AnalysisException:
+            return None
+        return None if row[0] is None else int(row[0])
+
+    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
+        v = self.current_version(spark) if version is None else version
+        if v is None:
+            return None
+        return spark.read.parquet(f"{self.path}/version={v}")
+
+    def commit(self, spark: SparkSession, df: DataFrame) -> int:
+        """Write ``df`` as the next version and record it; returns it."""
+        current = self.current_version(spark)
+        nxt = 0 if current is None else current + 1
+        df.write.mode("overwrite").parquet(f"{self.path}/version={nxt}")
+        spark.createDataFrame([(nxt,)], "version bigint").write.mode("append").parquet(self.manifest)
+        return nxt
