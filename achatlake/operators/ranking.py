@@ -16,30 +16,37 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "rn",
                 total: str | None = None, partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` without gathering them in one task.
 
-    Rows are range-partitioned on the order and sorted within each partition;
-    ``monotonically_increasing_id`` then carries the partition index in its
-    upper bits and the position inside the partition in its lower bits. Each
-    partition's offset comes from a per-partition count, a table with one row
-    per partition that is safe to broadcast. ``total`` optionally names a
-    column holding the overall row count.
+    Rows are range-partitioned on the order, sorted within each partition and
+    checkpointed to the shared checkpoint folder, so partition membership and
+    order are fixed on storage. ``monotonically_increasing_id`` then carries
+    the partition index in its upper bits and the position inside the
+    partition in its lower bits; each partition's offset is the sum of the
+    sizes of the partitions before it. The sizes form a table with one row
+    per partition, which is all that reaches the driver. ``total``
+    optionally names a column holding the overall row count.
     """
+    from achatlake.session import checkpoint_root
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     mask = (1 << LOCAL_INDEX_BITS) - 1
     ranged = (df.repartitionByRange(n_parts, *cols)
                 .sortWithinPartitions(*cols)
-                .withColumn("__mid", F.monotonically_increasing_id())
-                .withColumn("__pid", F.shiftright("__mid", LOCAL_INDEX_BITS))
-                .withColumn("__local", F.col("__mid").bitwiseAND(F.lit(mask))))
-    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__off", F.coalesce(F.sum("__cnt").over(before), F.lit(0)))
+                .checkpoint(eager=True)
+                .withColumn("__mid", F.monotonically_increasing_id()))
+    pid = F.shiftright("__mid", LOCAL_INDEX_BITS)
+    sizes = dict(ranged.groupBy(pid.alias("p")).agg(F.count(F.lit(1)).alias("c")).collect())
+    n_slots = max(sizes) + 1 if sizes else 1
+    offsets, running = [], 0
+    for p in range(n_slots):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (pid + 1).cast("int"))
+    out = ranged.withColumn(name, offset + F.col("__mid").bitwiseAND(F.lit(mask)) + F.lit(1))
     if total:
-        offsets = offsets.withColumn(total, F.sum("__cnt").over(Window.partitionBy()))
-    out = (ranged.join(F.broadcast(offsets), "__pid")
-                 .withColumn(name, F.col("__off") + F.col("__local") + F.lit(1)))
-    return out.drop("__mid", "__pid", "__local", "__cnt", "__off")
+        out = out.withColumn(total, F.lit(running).cast("long"))
+    return out.drop("__mid")
 
 
 def rank_small(df: DataFrame, order: Sequence[Column | str], name: str = "rang") -> DataFrame:

@@ -29,12 +29,17 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Spark's reader turns any field equal to nullValue into null, quoted or
+# not. A quoted empty field is therefore read as this marker first and turned
+# back into empty text, while an unquoted empty field stays null.
+EMPTY_MARKER = "\u0001<empty>\u0001"
+
 READ_OPTIONS = {
     **CSV_OPTIONS,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "nullValue": "",
 }
 
@@ -59,8 +64,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     very large landed files without line breaks, so they are split.
     """
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
+    raw = reader.option("inferSchema", "false").csv(path)
+    text = raw.select(*[F.when(F.col(c) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(c)).alias(c)
+                        for c in raw.columns])
     if schema is None:
-        return reader.option("inferSchema", "false").csv(path)
-    text = reader.option("inferSchema", "false").csv(path)
+        return text
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
