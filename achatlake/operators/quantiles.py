@@ -23,14 +23,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1 << 16
-DEFAULT_LIST_LIMIT = 200_000
+DEFAULT_LIST_LIMIT = 100_000
 MAX_PASSES = 64
 
 
 def _values(df: DataFrame, column: str, weight: str | None) -> DataFrame:
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     return (df.select(F.col(column).cast("double").alias("x"), w.alias("w"))
-              .where(F.col("x").isNotNull() & (F.col("w") > 0)))
+              .where(F.col("x").isNotNull() & ~F.isnan("x") & (F.col("w") > 0)))
+
+
+# First pass: buckets of constant ratio 2^(1/8) on each side of zero, ordered
+# by (sign group, k). Both parts are non-decreasing in the value, so the
+# buckets partition the values in order, and their number is bounded by the
+# double exponent range (about 50,000) whatever the data.
+_LOG_STEPS = 8
+_K_LIMIT = 20_000
+
+
+def _log_bucket():
+    x = F.col("x")
+    k = F.least(F.greatest(F.floor(F.log2(F.abs(x)) * F.lit(float(_LOG_STEPS))), F.lit(-_K_LIMIT)),
+                F.lit(_K_LIMIT))
+    group = F.when(x < 0, F.lit(0)).when(x == 0, F.lit(1)).otherwise(F.lit(2))
+    key = F.when(x < 0, -k).when(x == 0, F.lit(0)).otherwise(k)
+    return group, key
+
+
+def _first_pass(values: DataFrame) -> list[tuple]:
+    """Per log bucket, in value order: (group, k, weight, min, max)."""
+    group, key = _log_bucket()
+    rows = (values.groupBy(group.alias("g"), key.alias("k"))
+                  .agg(F.sum("w").alias("c"), F.min("x").alias("mn"), F.max("x").alias("mx"))
+                  .collect())
+    return sorted((r["g"], r["k"], r["c"], r["mn"], r["mx"]) for r in rows)
+
+
+def _locate(rows: list[tuple], ranks: Sequence[int]) -> dict:
+    """Per rank, the (lo, hi) bucket holding it, with the weight below it."""
+    ranges: dict[tuple[float, float], dict] = {}
+    for r in ranks:
+        cum = 0
+        for _, _, c, mn, mx in rows:
+            if cum + c > r:
+                entry = ranges.setdefault((mn, mx), {"below": cum, "count": c, "ranks": set()})
+                entry["ranks"].add(r)
+                break
+            cum += c
+    return ranges
 
 
 def _interpolate(lo_val: float, hi_val: float, h: float) -> float:
@@ -38,17 +78,17 @@ def _interpolate(lo_val: float, hi_val: float, h: float) -> float:
     return lo_val + frac * (hi_val - lo_val)
 
 
-def select_ranks(values: DataFrame, ranks: Sequence[int], n: int, lo: float, hi: float,
+def select_ranks(values: DataFrame, open_ranges: dict[tuple[float, float], dict],
                  buckets: int = DEFAULT_BUCKETS,
                  list_limit: int = DEFAULT_LIST_LIMIT) -> dict[int, float]:
-    """Values at 0-based ranks of a (x, w) frame whose values lie in [lo, hi].
+    """Values at 0-based ranks of a (x, w) frame.
 
-    Each open range is (lo, hi, below) where ``below`` counts the weight of
-    values under ``lo``. Ranges of different ranks are either identical or
-    disjoint, so one aggregate per pass serves all of them.
+    Each open range maps (lo, hi) to ``below`` (the weight of values under
+    lo), ``count`` (the weight inside) and the ranks it holds. Ranges of
+    different ranks are either identical or disjoint, so one aggregate per
+    pass serves all of them.
     """
     found: dict[int, float] = {}
-    open_ranges: dict[tuple[float, float], dict] = {(lo, hi): {"below": 0, "count": n, "ranks": set(ranks)}}
     for _ in range(MAX_PASSES):
         if not open_ranges:
             break
@@ -141,25 +181,31 @@ def _refine(values: DataFrame, large: dict, buckets: int) -> dict:
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
                     weight: str | None = None,
                     buckets: int = DEFAULT_BUCKETS,
-                    list_limit: int = DEFAULT_LIST_LIMIT) -> tuple[int, list[float | None]]:
+                    list_limit: int = DEFAULT_LIST_LIMIT,
+                    persist: bool = True) -> tuple[int, list[float | None]]:
     """Row count and linearly interpolated quantiles of a numeric column.
 
-    Nulls are ignored. ``weight`` names an optional count column, so a
-    pre-aggregated (value, count) table gives the same answer as its rows.
-    Returns ``(n, [q...])`` with ``None`` quantiles when there are no values.
+    Nulls and NaN are ignored. ``weight`` names an optional count column, so
+    a pre-aggregated (value, count) table gives the same answer as its rows.
+    ``persist`` keeps the value column cached between passes; turn it off
+    when ``df`` is already cached. Returns ``(n, [q...])`` with ``None``
+    quantiles when there are no values.
     """
-    values = _values(df, column, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    values = _values(df, column, weight)
+    if persist:
+        values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = values.agg(F.sum("w").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-        n = int(stats["n"] or 0)
+        rows = _first_pass(values)
+        n = sum(r[2] for r in rows)
         if n == 0:
             return 0, [None for _ in probs]
         positions = [p * (n - 1) for p in probs]
         ranks = sorted({int(math.floor(h)) for h in positions} | {int(math.ceil(h)) for h in positions})
-        found = select_ranks(values, ranks, n, stats["lo"], stats["hi"], buckets, list_limit)
+        found = select_ranks(values, _locate(rows, ranks), buckets, list_limit)
         return n, [_interpolate(found[int(math.floor(h))], found[int(math.ceil(h))], h) for h in positions]
     finally:
-        values.unpersist()
+        if persist:
+            values.unpersist()
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float],

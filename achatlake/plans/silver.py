@@ -34,13 +34,30 @@ CLIENTS_COLUMNS = ("id_client", "nom", "email", "date_inscription", "pays")
 
 # ---------------------------------------------------------------- purchases
 
-def achats_required(bronze: DataFrame) -> DataFrame:
-    """Rows with id_achat, id_client, a date text and a numeric amount."""
-    return bronze.where(
+AMOUNT = "__amount"
+PARSED_TS = "__ts"
+
+
+def _parsed(bronze: DataFrame, date_col: str = "date_achat") -> DataFrame:
+    """Bronze rows plus the amount and date parsed once each."""
+    return bronze.withColumns({AMOUNT: parse_number("montant"), PARSED_TS: D.parse_datetime(date_col)})
+
+
+def _required(parsed: DataFrame) -> DataFrame:
+    return parsed.where(
         F.col("id_achat").isNotNull()
         & F.col("id_client").isNotNull()
         & ~is_null_token("date_achat")
-        & parse_number("montant").isNotNull())
+        & F.col(AMOUNT).isNotNull())
+
+
+def _population(parsed: DataFrame) -> DataFrame:
+    return _required(parsed).where(F.col(AMOUNT) >= F.lit(0.0))
+
+
+def achats_required(bronze: DataFrame) -> DataFrame:
+    """Rows with id_achat, id_client, a date text and a numeric amount."""
+    return _required(_parsed(bronze)).select(*bronze.columns)
 
 
 def non_negative(bronze: DataFrame, column: str = "montant") -> DataFrame:
@@ -50,7 +67,7 @@ def non_negative(bronze: DataFrame, column: str = "montant") -> DataFrame:
 
 def outlier_population(bronze: DataFrame) -> DataFrame:
     """The rows the outlier rule sees: required fields and amount >= 0."""
-    return non_negative(achats_required(bronze))
+    return _population(_parsed(bronze)).select(*bronze.columns)
 
 
 @dataclass(frozen=True)
@@ -64,9 +81,9 @@ def outlier_bound(population: DataFrame, quantile: float = OUTLIER_QUANTILE,
                   factor: float = OUTLIER_FACTOR, column: str = "montant",
                   weight: str | None = None) -> OutlierBound:
     """Exact interpolated quantile of the amounts and the bound it implies."""
-    amounts = population.select(parse_number(column).alias("__amount"),
+    amounts = population.select(parse_number(column).alias(AMOUNT),
                                 *([F.col(weight)] if weight else []))
-    n, (q,) = exact_quantiles(amounts, "__amount", [quantile], weight=weight)
+    n, (q,) = exact_quantiles(amounts, AMOUNT, [quantile], weight=weight)
     return OutlierBound(n, q, None if q is None else factor * q)
 
 
@@ -90,10 +107,10 @@ def max_age(df: DataFrame, column: str, as_of: str | None = None,
 
 def typed_achats(bronze: DataFrame) -> DataFrame:
     """Typed form of every purchase row; nothing is dropped."""
-    return bronze.select(
+    return _parsed(bronze).select(
         "id_achat", "id_client",
-        D.to_date(D.parse_datetime("date_achat")).alias("date_achat"),
-        parse_number("montant").alias("montant"),
+        D.to_date(PARSED_TS).alias("date_achat"),
+        F.col(AMOUNT).alias("montant"),
         null_if_token("produit").alias("produit"),
         "source_file", "line_no")
 
@@ -106,16 +123,19 @@ def valid_achats(bronze: DataFrame, as_of: str | None = None,
     here unless given (for example when merging into a stored table).
     """
     as_of = as_of_text(as_of)
-    population = outlier_population(bronze)
     if bound is None:
-        bound = outlier_bound(population)
-    ts = D.parse_datetime("date_achat")
-    kept = (within_bound(population, bound)
-            .where(ts.between(D.days_before(as_of, MAX_AGE_DAYS), D.clock(as_of))))
+        bound = outlier_bound(outlier_population(bronze))
+    if bound.upper_bound is None:
+        kept = _population(_parsed(bronze)).where(F.lit(False))
+    else:
+        kept = (_population(_parsed(bronze))
+                .where((F.col(AMOUNT) <= F.lit(bound.upper_bound))
+                       & (F.col(PARSED_TS) >= D.days_before(as_of, MAX_AGE_DAYS))
+                       & (F.col(PARSED_TS) <= D.clock(as_of))))
     typed = kept.select(
         "id_achat", "id_client",
-        D.to_date(ts).alias("date_achat"),
-        parse_number("montant").alias("montant"),
+        D.to_date(PARSED_TS).alias("date_achat"),
+        F.col(AMOUNT).alias("montant"),
         null_if_token("produit").alias("produit"),
         F.col("source_file").alias("_src"), F.col("line_no").alias("_line"))
     return typed, bound
@@ -143,15 +163,15 @@ def with_email(bronze: DataFrame) -> DataFrame:
 def valid_clients(bronze: DataFrame, as_of: str | None = None) -> DataFrame:
     """Typed customer rows passing every rule, before deduplication."""
     as_of = as_of_text(as_of)
-    ts = D.parse_datetime("date_inscription")
-    kept = bronze.where(
+    parsed = bronze.withColumn(PARSED_TS, D.parse_datetime("date_inscription"))
+    kept = parsed.where(
         F.col("id_client").isNotNull()
         & ~is_null_token("nom") & ~is_null_token("email") & ~is_null_token("date_inscription")
         & F.col("email").contains("@")
-        & (ts <= D.clock(as_of)))
+        & (F.col(PARSED_TS) <= D.clock(as_of)))
     return kept.select(
         "id_client", "nom", "email",
-        D.to_date(ts).alias("date_inscription"),
+        D.to_date(PARSED_TS).alias("date_inscription"),
         null_if_token("pays").alias("pays"),
         F.col("source_file").alias("_src"), F.col("line_no").alias("_line"))
 
