@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,23 +42,25 @@ def box_stats(df: DataFrame, column: str, whisker: float = 1.5) -> DataFrame:
 
     q1, median and q3 are exact interpolated quantiles; whisker_low is the
     smallest value at least q1 - whisker * iqr and whisker_high the largest
-    at most q3 + whisker * iqr; n_outliers counts values outside them.
+    at most q3 + whisker * iqr; n_outliers counts values outside them. The
+    value column is computed once and cached for the quantile passes and the
+    final aggregate.
     """
     spark = df.sparkSession
-    x = F.col(column).cast("double")
-    _, (q1, med, q3) = exact_quantiles(df, column, [0.25, 0.5, 0.75])
-    if q1 is None:
-        return spark.createDataFrame(
-            [(None, None, None, None, None, 0)],
-            "q1 double, median double, q3 double, whisker_low double, "
-            "whisker_high double, n_outliers bigint")
-    iqr = q3 - q1
-    low_fence = q1 - whisker * iqr
-    high_fence = q3 + whisker * iqr
-    inside = x.between(F.lit(low_fence), F.lit(high_fence))
-    return (df.where(x.isNotNull())
-              .agg(F.min(F.when(inside, x)).alias("whisker_low"),
-                   F.max(F.when(inside, x)).alias("whisker_high"),
-                   F.count_if(~inside).alias("n_outliers"))
-              .select(F.lit(q1).alias("q1"), F.lit(med).alias("median"), F.lit(q3).alias("q3"),
-                      "whisker_low", "whisker_high", "n_outliers"))
+    schema = ("q1 double, median double, q3 double, whisker_low double, "
+              "whisker_high double, n_outliers bigint")
+    values = (df.select(F.col(column).cast("double").alias("__x"))
+                .where(F.col("__x").isNotNull() & ~F.isnan("__x"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        _, (q1, med, q3) = exact_quantiles(values, "__x", [0.25, 0.5, 0.75], persist=False)
+        if q1 is None:
+            return spark.createDataFrame([(None, None, None, None, None, 0)], schema)
+        iqr = q3 - q1
+        inside = F.col("__x").between(F.lit(q1 - whisker * iqr), F.lit(q3 + whisker * iqr))
+        row = values.agg(F.min(F.when(inside, F.col("__x"))),
+                         F.max(F.when(inside, F.col("__x"))),
+                         F.count_if(~inside)).first()
+    finally:
+        values.unpersist()
+    return spark.createDataFrame([(q1, med, q3, row[0], row[1], int(row[2]))], schema)

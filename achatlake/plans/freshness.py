@@ -114,6 +114,11 @@ def refresh_ranking(status: DataFrame) -> DataFrame:
     return ranked.withColumn("rang", F.col("rang").cast("int"))
 
 
+def refresh_check(status: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The freshness check's two outputs: the ranking and the summary."""
+    return refresh_ranking(status), refresh_summary(status)
+
+
 def publish_volume_daily(log: DataFrame) -> DataFrame:
     """Writes, documents and write time per day of write end and collection."""
     return (log.groupBy(F.col("write_end").cast("date").alias("day"), "collection")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 
@@ -99,33 +100,47 @@ def read_silver(spark: SparkSession, lake: Lake, name: str, ordered: bool = Fals
 
 # ---------------------------------------------------------------- gold
 
-def gold_tables(fact: DataFrame, clients: DataFrame, achats_ordered: DataFrame) -> dict[str, DataFrame]:
-    """The eight gold tables derived from a (stored) fact and silver tables."""
+def gold_builders(fact: DataFrame, clients: DataFrame, achats_ordered: DataFrame) -> dict:
+    """How to build each of the eight gold tables derived from the fact."""
     return {
-        "dim_clients": star.dim_clients(clients),
-        "dim_produits": star.dim_produits(achats_ordered),
-        "dim_dates": star.dim_dates(fact),
-        "kpis": metrics.kpis(fact),
-        "agg_jour": metrics.agg_jour(fact),
-        "agg_semaine": metrics.agg_semaine(fact),
-        "agg_mois": metrics.agg_mois(fact),
-        "ca_par_pays": metrics.ca_par_pays(fact),
+        "dim_clients": lambda: star.dim_clients(clients),
+        "dim_produits": lambda: star.dim_produits(achats_ordered),
+        "dim_dates": lambda: star.dim_dates(fact),
+        "kpis": lambda: metrics.kpis(fact),
+        "agg_jour": lambda: metrics.agg_jour(fact),
+        "agg_semaine": lambda: metrics.agg_semaine(fact),
+        "agg_mois": lambda: metrics.agg_mois(fact),
+        "ca_par_pays": lambda: metrics.ca_par_pays(fact),
     }
 
 
-def gold_job(spark: SparkSession, lake: Lake) -> DataFrame:
+def gold_tables(fact: DataFrame, clients: DataFrame, achats_ordered: DataFrame) -> dict[str, DataFrame]:
+    """The eight gold tables derived from a (stored) fact and silver tables."""
+    return {name: build() for name, build in gold_builders(fact, clients, achats_ordered).items()}
+
+
+def gold_job(spark: SparkSession, lake: Lake, parallelism: int = 4) -> DataFrame:
     """Build and store the nine gold tables from the silver tables.
 
     The fact is written once and every other table is derived from the
-    stored copy, so the join runs once. Returns (table_name, row_count).
+    stored copy, so the join runs once. The eight derived tables are small
+    aggregates written to separate folders, so up to ``parallelism`` of them
+    run as concurrent Spark jobs and share the cluster. Returns
+    (table_name, row_count).
     """
     clients = read_silver(spark, lake, "clients")
     achats_ordered = read_silver(spark, lake, "achats", ordered=True)
     counts = {"fact_achats": _write_counted(star.fact_achats(achats_ordered, clients),
                                             lake.path("gold", "fact_achats"))}
     fact = lake.read(spark, "gold", "fact_achats")
-    for name, df in gold_tables(fact, clients, achats_ordered).items():
-        counts[name] = _write_counted(df.select(*GOLD_SCHEMAS[name].fieldNames()), lake.path("gold", name))
+
+    def store(item):
+        name, build = item
+        return name, _write_counted(build().select(*GOLD_SCHEMAS[name].fieldNames()), lake.path("gold", name))
+
+    builders = gold_builders(fact, clients, achats_ordered)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts.update(dict(pool.map(store, builders.items())))
     return spark.createDataFrame([(n, counts[n]) for n in GOLD_TABLES], "table_name string, row_count bigint")
 
 

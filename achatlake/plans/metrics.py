@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from achatlake.operators.distribution import box_stats, histogram
 from achatlake.operators.measures import measures_by, with_basket
 from achatlake.operators.quantiles import approx_quantiles, exact_quantiles
 from achatlake.operators.ranking import number_rows, rank_small, share_of_total
+from achatlake.schemas import KPIS
 
 MEASURES = ("ca_total", "panier_moyen", "nb_achats", "nb_clients")
 
@@ -71,43 +73,38 @@ def kpi_monthly_growth(fact: DataFrame) -> DataFrame:
 
 def kpi_distribution(fact: DataFrame) -> DataFrame:
     """Exact median, sample standard deviation, minimum and maximum."""
-    _, (median,) = exact_quantiles(fact, "montant", [0.5])
-    return fact.agg(F.stddev_samp("montant").alias("montant_std"),
-                    F.min("montant").alias("montant_min"),
-                    F.max("montant").alias("montant_max")).select(
-        F.lit(median).cast("double").alias("montant_median"),
-        "montant_std", "montant_min", "montant_max")
+    k = kpis(fact)
+    return k.select("montant_median", "montant_std", "montant_min", "montant_max")
 
 
 def kpis(fact: DataFrame) -> DataFrame:
     """The single-row KPI table, also for an empty fact.
 
-    One aggregate pass computes the totals and distribution; the monthly
-    growth is a second small aggregate; both are single rows, combined by a
-    union and a final one-row aggregate (no join).
+    The exact median needs a few passes over the amounts, so the three
+    columns the KPIs read are computed once and cached for all passes: the
+    median search, one aggregate for totals, distinct customers and the
+    distribution, and a small monthly aggregate for growth. The result is
+    one row, returned as a small local frame.
     """
-    _, (median,) = exact_quantiles(fact, "montant", [0.5])
-    main = fact.agg(
-        exact_total("montant").alias("ca_total"),
-        F.count(F.lit(1)).alias("nb_achats_total"),
-        F.count_distinct("id_client").alias("nb_clients_uniques"),
-        F.stddev_samp("montant").alias("montant_std"),
-        F.min("montant").alias("montant_min"),
-        F.max("montant").alias("montant_max"),
-    ).withColumn("taux_croissance_mensuel", F.lit(None).cast("double"))
-    growth = kpi_monthly_growth(fact)
-    combined = main.unionByName(growth, allowMissingColumns=True)
-    one = combined.agg(*[F.max(c).alias(c) for c in main.columns])
-    return one.select(
-        "ca_total",
-        F.coalesce("nb_achats_total", F.lit(0)).cast("long").alias("nb_achats_total"),
-        F.try_divide(F.col("ca_total"), F.col("nb_achats_total").cast("double")).alias("panier_moyen"),
-        F.coalesce("nb_clients_uniques", F.lit(0)).cast("long").alias("nb_clients_uniques"),
-        F.try_divide(F.col("ca_total"), F.nullif(F.col("nb_clients_uniques"), F.lit(0)).cast("double"))
-         .alias("montant_moyen_par_client"),
-        "taux_croissance_mensuel",
-        F.lit(median).cast("double").alias("montant_median"),
-        "montant_std", "montant_min", "montant_max")
+    spark = fact.sparkSession
+    cols = fact.select("id_client", "montant", "date_achat").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _, (median,) = exact_quantiles(cols, "montant", [0.5], persist=False)
+        main = cols.agg(
+            exact_total("montant").alias("ca_total"),
+            F.count(F.lit(1)).alias("nb_achats_total"),
+            F.count_distinct("id_client").alias("nb_clients_uniques"),
+            F.stddev_samp("montant").alias("montant_std"),
+            F.min("montant").alias("montant_min"),
+            F.max("montant").alias("montant_max"),
+        ).first()
+        growth = kpi_monthly_growth(cols).first()[0]
+    finally:
+        cols.unpersist()
+    n, clients, total = main["nb_achats_total"], main["nb_clients_uniques"], main["ca_total"]
+    row = (total, n, total / n if n else None, clients, total / clients if clients else None,
+           growth, median, main["montant_std"], main["montant_min"], main["montant_max"])
+    return spark.createDataFrame([row], KPIS)
 
 
 # ---------------------------------------------------------------- rollups

@@ -8,6 +8,8 @@ plans of this package into one Spark job graph; ``as_of`` is the run's clock
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from achatlake.operators.quantiles import approx_quantiles
 from achatlake.plans import freshness, metrics, silver, star
 from achatlake.sources import landing
 
+_log = logging.getLogger(__name__)
 
 class Inputs:
     """The landed tables of one folder and the silver/gold frames built on them.
@@ -364,8 +367,16 @@ def refresh_ranking(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
 
 def refresh_time_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                         prefix: str = DEFAULT_PREFIX, names=CHECKED_COLLECTIONS) -> DataFrame:
-    """Ranked data age of the checked collections (see also refresh_summary)."""
-    return freshness.refresh_ranking(refresh_status(spark, root, as_of, prefix, names))
+    """The freshness check: ranked data age of the checked collections.
+
+    Like the check it replaces, it also logs the summary (count, mean,
+    minimum and maximum age) of the same collections.
+    """
+    ranking, summary = freshness.refresh_check(refresh_status(spark, root, as_of, prefix, names))
+    s = summary.first()
+    _log.info("refresh time over %s collections: mean %s s, min %s s, max %s s",
+              s["n_collections"], s["avg_refresh"], s["min_refresh"], s["max_refresh"])
+    return ranking
 
 
 def publish_volume_daily(spark: SparkSession, root: str) -> DataFrame:
