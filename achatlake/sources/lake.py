@@ -58,12 +58,16 @@ class VersionedTable:
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self._version: int | None = None
+        self._rows: int | None = None
 
     @property
     def manifest(self) -> str:
         return f"{self.path}/_versions"
 
     def current_version(self, spark: SparkSession) -> int | None:
+        if self._version is not None:
+            return self._version
         try:
             row = spark.read.parquet(self.manifest).agg({"version": "max"}).first()
         except AnalysisException:
@@ -76,10 +80,24 @@ class VersionedTable:
             return None
         return spark.read.parquet(f"{self.path}/version={v}")
 
+    @property
+    def rows(self) -> int | None:
+        """Rows of the version committed last by this object."""
+        return self._rows
+
     def commit(self, spark: SparkSession, df: DataFrame) -> int:
-        """Write ``df`` as the next version and record it; returns it."""
+        """Write ``df`` as the next version and record it; returns it.
+
+        The version number is remembered after the first lookup, so one
+        writer object does not re-read the list for every commit.
+        """
+        from pyspark.sql import Observation
+        from pyspark.sql import functions as F
         current = self.current_version(spark)
         nxt = 0 if current is None else current + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/version={nxt}")
+        obs = Observation()
+        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+            f"{self.path}/version={nxt}")
         spark.createDataFrame([(nxt,)], "version bigint").write.mode("append").parquet(self.manifest)
+        self._version, self._rows = nxt, int(obs.get["n"])
         return nxt
