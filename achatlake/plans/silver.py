@@ -185,6 +185,18 @@ def clean_clients(bronze: DataFrame, as_of: str | None = None) -> DataFrame:
     return clean_clients_ordered(bronze, as_of).select(*CLIENTS_COLUMNS)
 
 
+def to_silver(bronze: DataFrame, table_type: str, as_of: str | None = None) -> DataFrame:
+    """Apply the rules of a table type ('clients' or 'achats').
+
+    Any other type passes through unchanged.
+    """
+    if table_type == "clients":
+        return clean_clients(bronze, as_of)
+    if table_type == "achats":
+        return clean_achats(bronze, as_of)
+    return bronze
+
+
 # ---------------------------------------------------------------- reporting
 
 def stage_counts(table_name: str, raw: DataFrame, valid: DataFrame, key: str) -> DataFrame:
