@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from achatlake.operators.quantiles import exact_quantiles
-from achatlake.operators.ranking import attach_one_row
 
 
 def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
@@ -16,23 +15,22 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     With lo the minimum, hi the maximum and w = (hi - lo) / bins, a value x
     goes to bin floor((x - lo) / w) + 1, capped at ``bins`` so that hi lands
     in the last bin; when lo equals hi every row is in bin 1. Only non-empty
-    bins are returned. The bounds are a one-row aggregate broadcast to every
-    task, and the counting is an ordinary map-side-combined group-by.
+    bins are returned. The bounds are scalar subqueries (one small aggregate
+    whose values every task receives), and the counting is an ordinary
+    map-side-combined group-by.
     """
-    x = F.col(column).cast("double")
-    values = df.select(x.alias("__x")).where(F.col("__x").isNotNull())
-    bounds = values.agg(F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
-    width = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("__x") - F.col("__lo")) / width) + F.lit(1)
-    binned = (attach_one_row(values, bounds)
-              .withColumn("bin", F.when(F.col("__hi") == F.col("__lo"), F.lit(1))
-                                   .otherwise(F.least(raw_bin, F.lit(bins))).cast("int")))
-    counts = binned.groupBy("bin", "__lo", "__hi").agg(F.count(F.lit(1)).alias("n"))
-    w = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
+    values = df.select(F.col(column).cast("double").alias("__x")).where(F.col("__x").isNotNull())
+    lo = values.agg(F.min("__x")).scalar()
+    hi = values.agg(F.max("__x")).scalar()
+    width = (hi - lo) / F.lit(float(bins))
+    raw_bin = F.floor((F.col("__x") - lo) / width) + F.lit(1)
+    binned = values.select(F.when(hi == lo, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
+                           .cast("int").alias("bin"))
+    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(
         "bin",
-        (F.col("__lo") + (F.col("bin") - F.lit(1)) * w).alias("lower"),
-        (F.col("__lo") + F.col("bin") * w).alias("upper"),
+        (lo + (F.col("bin") - F.lit(1)) * width).alias("lower"),
+        (lo + F.col("bin") * width).alias("upper"),
         "n",
     )
 

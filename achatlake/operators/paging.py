@@ -36,11 +36,7 @@ def paginate(df: DataFrame, key: str, skip: int = 0, limit: int = 1000) -> DataF
 def preview(df: DataFrame, key: str, n: int = 100, count_name: str = "n_loaded") -> DataFrame:
     """The ``n`` rows with the smallest key, each with the table's row count.
 
-    The head is a per-task top-k; the count is a one-row aggregate attached
-    by a broadcast join.
+    The head is a per-task top-k; the count is a scalar subquery.
     """
     head = df.orderBy(F.col(key).asc()).limit(n)
-    total = df.agg(F.count(F.lit(1)).alias(count_name))
-    return (head.withColumn("__k", F.lit(1))
-                .join(F.broadcast(total.withColumn("__k", F.lit(1))), "__k")
-                .drop("__k"))
+    return head.withColumn(count_name, df.agg(F.count(F.lit(1))).scalar())

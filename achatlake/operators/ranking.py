@@ -61,24 +61,11 @@ def rank_small(df: DataFrame, order: Sequence[Column | str], name: str = "rang")
 def share_of_total(df: DataFrame, measure: str, name: str = "part_pct") -> DataFrame:
     """Each row's percentage of the column total; null when the total is 0.
 
-    The total is a one-row aggregate attached by a broadcast join on a
-    constant key, so rows never move to a single task.
+    The total is a scalar subquery: computed once and handed to every task
+    as a value, so rows never move to a single task.
     """
-    totals = df.agg(exact_sum(measure).alias("__total")).withColumn("__k", F.lit(1))
-    return (df.withColumn("__k", F.lit(1))
-              .join(F.broadcast(totals), "__k")
-              .withColumn(name, F.try_divide(F.col(measure) * F.lit(100.0), F.col("__total")))
-              .drop("__k", "__total"))
-
-
-def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row frame to every row of ``df``.
-
-    The one-row side is broadcast, so this costs no shuffle of ``df``.
-    """
-    return (df.withColumn("__k", F.lit(1))
-              .join(F.broadcast(one_row.withColumn("__k", F.lit(1))), "__k")
-              .drop("__k"))
+    total = df.agg(exact_sum(measure)).scalar()
+    return df.withColumn(name, F.try_divide(F.col(measure) * F.lit(100.0), total))
 
 
 def sort_by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:

@@ -205,15 +205,13 @@ def stage_counts(table_name: str, raw: DataFrame, valid: DataFrame, key: str) ->
     ``kept`` is the number of distinct keys among the valid rows, which is
     exactly the deduplicated row count.
     """
-    read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
     per_key = valid.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     passed = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("before_dedup"),
                          F.count(F.lit(1)).alias("kept"))
-    both = read.withColumn("__k", F.lit(1)).join(F.broadcast(passed.withColumn("__k", F.lit(1))), "__k")
-    return both.select(
+    return passed.select(
         F.lit(table_name).alias("table_name"),
-        "rows_read",
-        (F.col("rows_read") - F.col("before_dedup")).alias("removed_by_rules"),
+        raw.agg(F.count(F.lit(1))).scalar().alias("rows_read"),
+        (raw.agg(F.count(F.lit(1))).scalar() - F.col("before_dedup")).alias("removed_by_rules"),
         "before_dedup",
         (F.col("before_dedup") - F.col("kept")).alias("duplicates"),
         "kept")
