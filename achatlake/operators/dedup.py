@@ -23,6 +23,22 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
               .drop(rank_col))
 
 
+def keep_first_counted(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       count_name: str = "__copies") -> DataFrame:
+    """Like :func:`keep_first`, plus the number of rows each key had.
+
+    Planned as a grouped minimum over a struct led by the order columns,
+    combined map-side, so a hot key is reduced before the shuffle. Counting
+    here lets a job observe both the kept rows and the rows before
+    deduplication in the stage that writes them, where Spark applies each
+    task's metrics exactly once.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"__v_{c}") for c in rest]))
+    grouped = df.groupBy(*keys).agg(first.alias("__first"), F.count(F.lit(1)).alias(count_name))
+    return grouped.select(*keys, *[F.col(f"__first.__v_{c}").alias(c) for c in rest], count_name)
+
+
 def count_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows with a non-null key, distinct keys, and rows beyond the first.
 

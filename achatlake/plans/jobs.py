@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from achatlake.config import DEFAULT_AS_OF, DEFAULT_PREFIX, GOLD_TABLES
+from achatlake.operators.dedup import keep_first_counted
 from achatlake.plans import metrics, silver, star
 from achatlake.schemas import GOLD_SCHEMAS
 from achatlake.sources import landing
@@ -69,23 +70,26 @@ def silver_job(spark: SparkSession, lake: Lake, as_of: str = DEFAULT_AS_OF) -> D
 
     The stored tables carry the file order of each kept row (``_src``,
     ``_line``) after the public columns; it numbers products in gold and
-    decides merges. Returns the cleaning report.
+    decides merges. Returns the cleaning report; its counts are observed in
+    the stage that writes each table (or read from the stored bronze), so a
+    re-run map stage after a lost executor cannot count rows twice.
     """
     bc = read_bronze(spark, lake, "bronze_clients")
     ba = read_bronze(spark, lake, "bronze_achats")
     bound = silver.outlier_bound(silver.outlier_population(ba))
     report = []
     for table, raw, key in (("clients", bc, "id_client"), ("achats", ba, "id_achat")):
-        read_obs, valid_obs = Observation(), Observation()
-        raw_counted = raw.observe(read_obs, F.count(F.lit(1)).alias("n"))
         if table == "clients":
-            valid = silver.valid_clients(raw_counted, as_of)
+            valid = silver.valid_clients(raw, as_of)
         else:
-            valid, _ = silver.valid_achats(raw_counted, as_of, bound)
-        valid = valid.observe(valid_obs, F.count(F.lit(1)).alias("n"))
-        kept_df = silver.keep_first(valid, [key], list(silver.INTERNAL_ORDER))
-        kept = _write_counted(kept_df, lake.path("silver", table))
-        rows_read, before = int(read_obs.get["n"]), int(valid_obs.get["n"])
+            valid, _ = silver.valid_achats(raw, as_of, bound)
+        kept_df = keep_first_counted(valid, [key], list(silver.INTERNAL_ORDER), "__copies")
+        obs = Observation()
+        counted = kept_df.observe(obs, F.count(F.lit(1)).alias("kept"),
+                                  F.coalesce(F.sum("__copies"), F.lit(0)).alias("before"))
+        counted.drop("__copies").write.mode("overwrite").parquet(lake.path("silver", table))
+        kept, before = int(obs.get["kept"]), int(obs.get["before"])
+        rows_read = raw.count()
         report.append((table, rows_read, rows_read - before, before, before - kept, kept))
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, removed_by_rules bigint, before_dedup bigint, "

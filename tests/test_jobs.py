@@ -67,3 +67,11 @@ def test_failed_layer_skips_the_rest(spark, tmp_path):
     status = jobs.end_to_end_job(spark, str(tmp_path / "no-landing"), Lake(str(tmp_path / "lake"))).collect()
     assert [(r.layer, r.status) for r in status] == [
         ("bronze", "failed"), ("silver", "skipped"), ("gold", "skipped"), ("publish", "skipped")]
+
+
+def test_silver_job_report_equals_cleaning_report(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    lake = Lake(str(tmp_path / "lake"))
+    jobs.bronze_ingest(spark, root, lake)
+    same_rows(jobs.silver_job(spark, lake).collect(), reports.cleaning_report(spark, root).collect())
+    same_rows(jobs.read_silver(spark, lake, "achats").collect(), reports.clean_achats(spark, root).collect())

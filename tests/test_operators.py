@@ -88,3 +88,14 @@ def test_preview_and_shares(spark):
     assert sum(r.part_pct for r in shares) == pytest.approx(100.0)
     zero = spark.createDataFrame([("a", 0.0)], "k string, m double")
     assert share_of_total(zero, "m").collect()[0].part_pct is None
+
+
+def test_keep_first_counted_matches_keep_first(spark):
+    from achatlake.operators.dedup import keep_first_counted
+    # Rows equal in (source_file, line_no) are whole copies, as in landed data.
+    rows = [(i % 17, f"f{i % 3}", 500 - i, float(i)) for i in range(300)] + [(4, "f0", 1, -1.0)] * 3
+    df = spark.createDataFrame(rows, "id long, source_file string, line_no long, v double")
+    plain = {tuple(r) for r in keep_first(df, ["id"], ["source_file", "line_no"]).collect()}
+    counted = keep_first_counted(df, ["id"], ["source_file", "line_no"], "n").collect()
+    assert {tuple(r)[:4] for r in counted} == plain
+    assert sum(r.n for r in counted) == len(rows)
