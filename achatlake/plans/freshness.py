@@ -76,14 +76,15 @@ def refresh_status(log: DataFrame, counts: DataFrame, as_of: str | None = None,
     wanted = names_frame(spark, names, prefix)
     latest = (latest_write(log.join(F.broadcast(wanted.select(F.col("full_collection_name").alias("collection"))),
                                     "collection", "left_semi"))
-              .select(F.col("collection").alias("full_collection_name"), "write_end", "duration_seconds"))
+              .select(F.col("collection").alias("full_collection_name"), "write_end", "duration_seconds",
+                      F.lit(True).alias("__logged")))
     live = (counts.join(F.broadcast(wanted.select(F.col("full_collection_name").alias("collection"))),
                         "collection", "left_semi")
                   .groupBy(F.col("collection").alias("full_collection_name"))
                   .agg(F.sum("doc_count").alias("doc_count")))
     joined = (wanted.join(latest, "full_collection_name", "left")
                     .join(live, "full_collection_name", "left"))
-    has_log = F.col("write_end").isNotNull()
+    has_log = F.col("__logged").isNotNull()
     return joined.select(
         "collection", "full_collection_name",
         F.col("write_end").alias("write_timestamp"),
