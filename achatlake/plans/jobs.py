@@ -58,6 +58,20 @@ def bronze_ingest(spark: SparkSession, landing_root: str, lake: Lake) -> DataFra
     return spark.createDataFrame(out, "table_name string, rows bigint")
 
 
+def bronze_ingest_csv(spark: SparkSession, csv_folders: dict[str, str], lake: Lake) -> DataFrame:
+    """Land raw headed CSV files as the bronze layer.
+
+    ``csv_folders`` maps 'bronze_clients' and 'bronze_achats' to their
+    landing folders. Values stay text as written; each row keeps its file
+    name and line number. Returns (table_name, rows).
+    """
+    out = []
+    for name, folder in csv_folders.items():
+        rows = _write_counted(landing.read_landed_csv_table(spark, folder, name), lake.path("bronze", name))
+        out.append((name, rows))
+    return spark.createDataFrame(out, "table_name string, rows bigint")
+
+
 def read_bronze(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     from achatlake.schemas import LANDED, conform
     return conform(lake.read(spark, "bronze", name), LANDED[name])

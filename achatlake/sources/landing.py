@@ -30,3 +30,49 @@ def refresh_log(spark: SparkSession, root: str) -> DataFrame:
 
 def store_collections(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "store_collections")
+
+
+def read_landed_csv(spark: SparkSession, path: str, columns: list[str],
+                    id_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Read headed CSV landing files into bronze rows with their file order.
+
+    Each file is read whole (landing files are daily extracts), its lines
+    numbered with ``posexplode`` so that ``line_no`` is the record's line
+    after the header, and each line parsed as one CSV record with every
+    column as text (quotes doubled, spaces kept). ``source_file`` is the
+    file's name and ``ingested_at`` its modification time. Columns named in
+    ``id_columns`` are cast to long (null when not a whole number).
+    Records must not span lines.
+    """
+    from pyspark.sql import functions as F
+
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    files = (spark.read.text(path, wholetext=True)
+             .select("value", F.col("_metadata.file_name").alias("source_file"),
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("ingested_at")))
+    lines = files.select("source_file", "ingested_at",
+                         F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n"))
+                         .alias("line_no", "line"))
+    records = lines.where(F.col("line_no") > 0).select(
+        F.from_csv("line", schema, {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                                    "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0001",
+                                    "emptyValue": ""}).alias("r"),
+        "source_file", F.col("line_no").cast("long"), "ingested_at")
+    out = records.select("r.*", "source_file", "line_no", "ingested_at")
+    for c in id_columns:
+        out = out.withColumn(c, F.when(F.col(c).rlike("^-?[0-9]+$"), F.col(c).try_cast("long")))
+    return out
+
+
+# Columns of the landed CSV files, in header order, and their id columns.
+CSV_LAYOUTS = {
+    "bronze_clients": (["id_client", "nom", "email", "date_inscription", "pays"], ("id_client",)),
+    "bronze_achats": (["id_achat", "id_client", "date_achat", "montant", "produit"], ("id_achat", "id_client")),
+}
+
+
+def read_landed_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A bronze table from its CSV landing files, with the declared schema."""
+    from achatlake.schemas import conform
+    columns, ids = CSV_LAYOUTS[name]
+    return conform(read_landed_csv(spark, path, columns, ids), LANDED[name])

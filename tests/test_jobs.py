@@ -75,3 +75,20 @@ def test_silver_job_report_equals_cleaning_report(spark, data_dir, tmp_path):
     jobs.bronze_ingest(spark, root, lake)
     same_rows(jobs.silver_job(spark, lake).collect(), reports.cleaning_report(spark, root).collect())
     same_rows(jobs.read_silver(spark, lake, "achats").collect(), reports.clean_achats(spark, root).collect())
+
+
+def test_bronze_from_csv_files_then_silver(spark, tmp_path):
+    import fixtures as fx
+    from achatlake.sources.csv import write_csv
+    folders = {}
+    for name, df in (("bronze_clients", fx.bronze_clients(spark)), ("bronze_achats", fx.bronze_achats(spark))):
+        folders[name] = str(tmp_path / name)
+        text = df.select(*[F.col(c).cast("string") for c in df.columns[:5]])
+        write_csv(text.coalesce(1), folders[name])
+    lake = Lake(str(tmp_path / "lake"))
+    counts = {r.table_name: r.rows for r in jobs.bronze_ingest_csv(spark, folders, lake).collect()}
+    assert counts == {"bronze_clients": 10, "bronze_achats": 13}
+    bronze = jobs.read_bronze(spark, lake, "bronze_achats")
+    assert sorted(r.line_no for r in bronze.collect()) == list(range(1, 14))
+    report = {r.table_name: r for r in jobs.silver_job(spark, lake, fx.AS_OF).collect()}
+    assert (report["clients"].kept, report["achats"].kept) == (5, 7)
