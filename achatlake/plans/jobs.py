@@ -48,12 +48,14 @@ def bronze_ingest(spark: SparkSession, landing_root: str, lake: Lake) -> DataFra
     """Land both raw tables unchanged as the bronze layer.
 
     Every row and value is kept as landed (repeats included); file order
-    stays recoverable from source_file and line_no. Returns (table_name,
-    rows).
+    stays recoverable from source_file and line_no, so the rows may be
+    spread over several files (see ``landing.spread``). Returns
+    (table_name, rows).
     """
     out = []
     for name in ("bronze_clients", "bronze_achats"):
-        rows = _write_counted(landing.read_landed(spark, landing_root, name), lake.path("bronze", name))
+        rows = _write_counted(landing.spread(landing.read_landed(spark, landing_root, name)),
+                              lake.path("bronze", name))
         out.append((name, rows))
     return spark.createDataFrame(out, "table_name string, rows bigint")
 
@@ -67,7 +69,8 @@ def bronze_ingest_csv(spark: SparkSession, csv_folders: dict[str, str], lake: La
     """
     out = []
     for name, folder in csv_folders.items():
-        rows = _write_counted(landing.read_landed_csv_table(spark, folder, name), lake.path("bronze", name))
+        rows = _write_counted(landing.spread(landing.read_landed_csv_table(spark, folder, name)),
+                              lake.path("bronze", name))
         out.append((name, rows))
     return spark.createDataFrame(out, "table_name string, rows bigint")
 

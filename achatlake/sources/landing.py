@@ -16,6 +16,21 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal an under-split input round-robin over all cores.
+
+    A landed file written as one row group is read by one task however large
+    it is. When a frame has fewer partitions than half the cores, it is
+    repartitioned so that writing it (and every later read of the written
+    copy) runs on all cores. Inputs already split into many partitions are
+    returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
+
+
 def bronze_clients(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "bronze_clients")
 
