@@ -17,25 +17,35 @@ DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}
 LOG_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 
+# The same shapes with every ASCII digit written as '#'. Checking the shape
+# this way needs no regular expression.
+DATE_SHAPES = ("####-##-##", "####-##-## ##:##:##", "####-##-##T##:##:##")
+LOG_TIME_SHAPES = tuple("####-##-##T##:##:##" + ("." + "#" * k if k else "") for k in range(7))
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _shape(c: Column) -> Column:
+    return F.translate(c, "0123456789", "##########")
+
+
 def parse_datetime(c) -> Column:
     """Strictly parse a date or date-time text; anything else is null.
 
-    The shape is checked by pattern first, then the cast rejects impossible
-    calendar values such as 2023-02-29 or 24:00:00.
+    The shape is checked first, then the cast rejects impossible calendar
+    values such as 2023-02-29 or 24:00:00.
     """
     c = _col(c)
-    return F.when(c.rlike(DATE_TEXT_PATTERN),
+    return F.when(_shape(c).isin(*DATE_SHAPES),
                   F.translate(c, "T", " ").try_cast("timestamp_ntz"))
 
 
 def parse_log_time(c) -> Column:
     """Parse an ISO log time with an optional fraction; else null."""
     c = _col(c)
-    return F.when(c.rlike(LOG_TIME_PATTERN),
+    return F.when(_shape(c).isin(*LOG_TIME_SHAPES),
                   F.translate(c, "T", " ").try_cast("timestamp_ntz"))
 
 

@@ -15,24 +15,29 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     With lo the minimum, hi the maximum and w = (hi - lo) / bins, a value x
     goes to bin floor((x - lo) / w) + 1, capped at ``bins`` so that hi lands
     in the last bin; when lo equals hi every row is in bin 1. Only non-empty
-    bins are returned. The bounds are scalar subqueries (one small aggregate
-    whose values every task receives), and the counting is an ordinary
-    map-side-combined group-by.
+    bins are returned. The value column is computed once and cached for the
+    two passes (bounds, then a map-side-combined count per bin); the result
+    has at most ``bins`` rows.
     """
-    values = df.select(F.col(column).cast("double").alias("__x")).where(F.col("__x").isNotNull())
-    lo = values.agg(F.min("__x")).scalar()
-    hi = values.agg(F.max("__x")).scalar()
-    width = (hi - lo) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("__x") - lo) / width) + F.lit(1)
-    binned = values.select(F.when(hi == lo, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
-                           .cast("int").alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(
-        "bin",
-        (lo + (F.col("bin") - F.lit(1)) * width).alias("lower"),
-        (lo + F.col("bin") * width).alias("upper"),
-        "n",
-    )
+    spark = df.sparkSession
+    schema = "bin int, lower double, upper double, n bigint"
+    values = (df.select(F.col(column).cast("double").alias("__x"))
+                .where(F.col("__x").isNotNull())
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        lo, hi = values.agg(F.min("__x"), F.max("__x")).first()
+        if lo is None:
+            return spark.createDataFrame([], schema)
+        width = (hi - lo) / bins
+        if hi == lo:
+            bin_expr = F.lit(1)
+        else:
+            bin_expr = F.least(F.floor((F.col("__x") - F.lit(lo)) / F.lit(width)) + F.lit(1), F.lit(bins))
+        counts = values.groupBy(bin_expr.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n")).collect()
+    finally:
+        values.unpersist()
+    rows = [(r["bin"], lo + (r["bin"] - 1) * width, lo + r["bin"] * width, r["n"]) for r in counts]
+    return spark.createDataFrame(rows, schema)
 
 
 def box_stats(df: DataFrame, column: str, whisker: float = 1.5) -> DataFrame:

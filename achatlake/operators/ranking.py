@@ -61,11 +61,16 @@ def rank_small(df: DataFrame, order: Sequence[Column | str], name: str = "rang")
 def share_of_total(df: DataFrame, measure: str, name: str = "part_pct") -> DataFrame:
     """Each row's percentage of the column total; null when the total is 0.
 
-    The total is a scalar subquery: computed once and handed to every task
-    as a value, so rows never move to a single task.
+    ``df`` is a summary (one row per group). It is checkpointed to the
+    shared checkpoint folder first, so the total (a scalar subquery handed to
+    every task as a value) and the rows read the same stored copy instead of
+    recomputing the summary, and no row moves to a single task.
     """
-    total = df.agg(exact_sum(measure)).scalar()
-    return df.withColumn(name, F.try_divide(F.col(measure) * F.lit(100.0), total))
+    from achatlake.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    total = stored.agg(exact_sum(measure)).scalar()
+    return stored.withColumn(name, F.try_divide(F.col(measure) * F.lit(100.0), total))
 
 
 def sort_by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:

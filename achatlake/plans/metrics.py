@@ -205,14 +205,17 @@ def median_approx(fact: DataFrame, relative_error: float = 1e-4) -> DataFrame:
 
 
 def distinct_clients_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buyers per month and overall (HyperLogLog++)."""
-    per_month = fact.groupBy(F.col("annee_mois").alias("mois")).agg(
+    """Approximate distinct buyers per month and overall (HyperLogLog++).
+
+    One rollup aggregate yields the months and the overall row ('all'), so
+    the fact is read once.
+    """
+    rolled = fact.rollup("annee_mois").agg(
         F.approx_count_distinct("id_client", rsd).alias("nb_clients_approx"),
-        F.count(F.lit(1)).alias("nb_achats"))
-    overall = fact.agg(F.lit("all").alias("mois"),
-                       F.approx_count_distinct("id_client", rsd).alias("nb_clients_approx"),
-                       F.count(F.lit(1)).alias("nb_achats"))
-    return per_month.unionByName(overall)
+        F.count(F.lit(1)).alias("nb_achats"),
+        F.grouping("annee_mois").alias("__all"))
+    return rolled.select(F.when(F.col("__all") == 1, F.lit("all")).otherwise(F.col("annee_mois")).alias("mois"),
+                         "nb_clients_approx", "nb_achats")
 
 
 def agg_jour_approx_clients(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
