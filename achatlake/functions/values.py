@@ -7,12 +7,8 @@ from pyspark.sql import functions as F
 
 from achatlake.config import NULL_TOKENS
 
-# A number is an optional minus, digits, and optionally a dot and digits
-# (the pattern -?[0-9]+(\.[0-9]+)? ). It is checked with plain string
-# functions rather than a regular expression, which is several times faster
-# per row.
+# A number is an optional minus, digits, and optionally a dot and digits.
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DIGITS = "0123456789"
 
 
 def _col(c) -> Column:
@@ -32,18 +28,8 @@ def null_if_token(c, tokens=NULL_TOKENS) -> Column:
 
 
 def is_number_text(c) -> Column:
-    """True when the text is an optional minus, digits, and optionally a dot and digits.
-
-    Removing the ASCII digits must leave '', '.', '-' or '-.', with at least
-    one digit removed, the minus (if any) first, and the dot neither first
-    (after the minus) nor last.
-    """
-    c = _col(c)
-    rest = F.translate(c, DIGITS, "")
-    return (rest.isin("", ".", "-", "-.")
-            & (F.length(c) > F.length(rest))
-            & (~rest.startswith("-") | c.startswith("-"))
-            & ~c.startswith(".") & ~c.startswith("-.") & ~c.endswith("."))
+    """True when the text is an optional minus, digits, and optionally a dot and digits."""
+    return _col(c).rlike(NUMBER_PATTERN)
 
 
 def parse_number(c) -> Column:
