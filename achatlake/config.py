@@ -1,4 +1,4 @@
-"""Run-wide constants: the reference clock, null tokens and publish names."""
+"""Run-wide constants: the default clock, null tokens and publish names."""
 
 from __future__ import annotations
 

@@ -369,8 +369,8 @@ def refresh_time_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
                         prefix: str = DEFAULT_PREFIX, names=CHECKED_COLLECTIONS) -> DataFrame:
     """The freshness check: ranked data age of the checked collections.
 
-    Like the check it replaces, it also logs the summary (count, mean,
-    minimum and maximum age) of the same collections.
+    It also logs the summary (count, mean, minimum and maximum age) of the
+    same collections.
     """
     ranking, summary = freshness.refresh_check(refresh_status(spark, root, as_of, prefix, names))
     s = summary.first()
