@@ -52,7 +52,12 @@ def _required(parsed: DataFrame) -> DataFrame:
 
 
 def _population(parsed: DataFrame) -> DataFrame:
-    return _required(parsed).where(F.col(AMOUNT) >= F.lit(0.0))
+    # A non-negative amount is present, so the amount's null check is implied.
+    return parsed.where(
+        F.col("id_achat").isNotNull()
+        & F.col("id_client").isNotNull()
+        & ~is_null_token("date_achat")
+        & (F.col(AMOUNT) >= F.lit(0.0)))
 
 
 def achats_required(bronze: DataFrame) -> DataFrame:
