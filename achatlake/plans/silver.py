@@ -85,9 +85,13 @@ class OutlierBound:
 def outlier_bound(population: DataFrame, quantile: float = OUTLIER_QUANTILE,
                   factor: float = OUTLIER_FACTOR, column: str = "montant",
                   weight: str | None = None) -> OutlierBound:
-    """Exact interpolated quantile of the amounts and the bound it implies."""
-    amounts = population.select(parse_number(column).alias(AMOUNT),
-                                *([F.col(weight)] if weight else []))
+    """Exact interpolated quantile of the amounts and the bound it implies.
+
+    ``column`` may hold the landed text (parsed here) or numbers already.
+    """
+    is_text = dict(population.dtypes)[column] == "string"
+    amount = parse_number(column) if is_text else F.col(column).cast("double")
+    amounts = population.select(amount.alias(AMOUNT), *([F.col(weight)] if weight else []))
     n, (q,) = exact_quantiles(amounts, AMOUNT, [quantile], weight=weight)
     return OutlierBound(n, q, None if q is None else factor * q)
 

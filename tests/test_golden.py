@@ -132,3 +132,13 @@ def test_null_amount_tokens_and_bad_numbers(spark):
     ba = fx.bronze_achats(spark, lines)
     kept = sorted(r.id_achat for r in silver.outlier_population(ba).collect())
     assert kept == [4, 5]
+
+
+def test_bound_on_numeric_amounts_keeps_large_values(spark):
+    # Made-up amounts, including values Spark would print in E notation.
+    amounts = [float(v) for v in range(1, 100)] + [2.5e7, 3.0e7]
+    df = spark.createDataFrame([(v,) for v in amounts], "montant double")
+    bound = silver.outlier_bound(df)
+    assert bound.n_rows == len(amounts)
+    text = spark.createDataFrame([(f"{v:.2f}",) for v in amounts], "montant string")
+    assert silver.outlier_bound(text) == bound
