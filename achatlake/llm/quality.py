@@ -103,9 +103,9 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
             .withColumn("same", F.when(F.col("packed").isNotNull(), same))
             .withColumn("placed", F.when(F.col("same").isNotNull() & (F.size("triples") > 0), placed))
             .withColumn("twice", F.when(F.col("placed").isNotNull(), F.sort_array(F.transform(twice, lambda t: t["place"]))))
-            # Filters do not move below a random value. Else the optimizer would put copies of the steps
+            # Filters do not move below a value that depends on the partition. Else the optimizer would put copies of the steps
             # above into a filter on this column, each to run for each word.
-            .withColumn("n_repeat_words", F.when(F.rand(0) >= 0, F.coalesce(covered, F.lit(0)))))
+            .withColumn("n_repeat_words", F.when(F.spark_partition_id() >= 0, F.coalesce(covered, F.lit(0)))))
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -11,13 +12,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from achatlake.llm.staging import send_package
+from achatlake.llm.staging import send_package, stored
 
 # Most labelled texts that the lexicon and the weights are learned from.
 MOST_EXAMPLES = 12_000
-# A lexicon term starts with a stem of this length, and is this unlikely (log-likelihood ratio) to be
-# as frequent in toxic texts by chance.
-STEM, LEAST_EVIDENCE = 4, 20.0
+# Lexicon terms are word beginnings of these lengths that at least so many toxic texts have for each clean one.
+STEM, LONGEST, LEAST_RATIO = 4, 12, 8
 # Terms from this length on are also found with one letter changed, missing or added.
 FUZZY_LENGTH = 5
 # Words on either side that tell a quotation from abuse.
@@ -185,23 +185,30 @@ def learn_toxicity(examples: DataFrame) -> ToxicityModel:
 
 
 def _terms(rows: DataFrame, toxic: int, clean: int) -> tuple[str, ...]:
+    """Word beginnings that far more toxic than clean texts have.
+
+    Evidence is the log-likelihood ratio against equal frequency. It must exceed what the best of so many
+    beginnings would reach by chance.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{{STEM},}}"), F.lit(0)))
-    found = rows.select("same", "toxic", F.explode(words).alias("word")).withColumn("stem", F.substring("word", 1, STEM))
-    both = found.groupBy("stem").agg(
-        F.count_distinct(F.when(F.col("toxic") == 1, F.col("same"))).alias("bad"),
-        F.count_distinct(F.when(F.col("toxic") == 0, F.col("same"))).alias("good"))
+    beginnings = F.transform(words, lambda w: F.transform(
+        F.sequence(F.lit(STEM), F.least(F.length(w), F.lit(LONGEST))), lambda n: F.substr(w, F.lit(1), n)))
+    counts = (rows.select("toxic", F.explode(F.array_distinct(F.flatten(beginnings))).alias("term"))
+              .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
+    counts = stored(counts, "terms")
+    chance = 2 * math.log(max(counts.count(), 2))
     share = toxic / (toxic + clean)
     n = F.col("bad") + F.col("good")
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / (n * expected))).otherwise(0.0)
     evidence = 2 * (part(F.col("bad"), share) + part(F.col("good"), 1 - share))
-    stems = both.where((evidence > LEAST_EVIDENCE) & (F.col("bad") > 4 * F.col("good"))).select("stem", "bad")
-    # Lengthen each stem as long as nearly all toxic texts that have it have the longer one too.
-    longer = (found.where("toxic = 1").join(stems, "stem")
-              .withColumn("term", F.explode(F.expr(f"transform(sequence({STEM}, length(word)), n -> substring(word, 1, n))")))
-              .groupBy("stem", "bad", "term").agg(F.count_distinct("same").alias("n"))
-              .where("n >= 0.9 * bad"))
-    return tuple(sorted(r["term"] for r in longer.groupBy("stem").agg(
-        F.max_by("term", F.struct(F.length("term"), "term")).alias("term")).collect()))
+    found = {r["term"]: r["bad"] for r in counts.where(
+        (evidence > chance) & (F.col("bad") > LEAST_RATIO * F.col("good"))).select("term", "bad").collect()}
+    # Of beginnings that occur in nearly the same texts, the longest says most about misspellings.
+    chosen = set()
+    for term in sorted(found):
+        if not any(term[:i] in found for i in range(STEM, len(term))):
+            chosen.add(max((t for t in found if t.startswith(term) and found[t] >= 0.9 * found[term]), key=len))
+    return tuple(sorted(chosen))
 
 
 def _weights(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:

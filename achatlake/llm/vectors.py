@@ -17,9 +17,14 @@ from achatlake.llm.components import connected_components
 from achatlake.llm.staging import send_package, stored
 
 # Vectors of a label that one filter is meant to catch.
-PER_FILTER = 64
-# Filters that a pair at the least similarity shares on average; exp(-8) of such pairs share none.
-SHARED_FILTERS = 8.0
+PER_FILTER = 256
+# Filters that a pair at the least similarity shares on average.
+SHARED_FILTERS = 10.0
+# One in so many combinations of code words is a filter. More words for as many filters make the filters
+# more independent, so that hardly any vector is far from all of them.
+THINNING = 64
+# Vectors with fewer dimensions have too few directions to tell apart; all pass a single filter.
+LEAST_DIMENSIONS = 16
 # Most vectors that a task compares with as many others at once.
 BLOCK = 2000
 
@@ -29,7 +34,8 @@ class CapFilters:
     """Random directions and the cosine beyond which a vector passes one.
 
     A direction joins one code word from each of two books, for the first and second half of the
-    dimensions, so ``codes`` squared directions need only two small tables, drawn from ``seed``.
+    dimensions. Both books have ``codes`` words, drawn from ``seed``; a word has every 64th of the other
+    book as partners, from a start that moves on by one.
     """
 
     dimensions: int
@@ -41,13 +47,15 @@ class CapFilters:
     def sized(cls, dimensions: int, n_vectors: int, least: float) -> CapFilters:
         """Caps that narrow as the table grows, with as many directions as pairs at ``least`` then need."""
         normal = NormalDist()
+        if dimensions < LEAST_DIMENSIONS:
+            return cls(dimensions, 1, -math.inf)
         passing = min(0.05, PER_FILTER / max(n_vectors, 1))
         height = normal.inv_cdf(1 - passing)
         above = np.linspace(height, height + 8, 4001)
         density = np.exp(-above ** 2 / 2)
         both = [1 - normal.cdf((height - least * x) / math.sqrt(1 - least ** 2)) for x in above]
         joint = passing * float(np.dot(density, both) / density.sum())
-        return cls(dimensions, math.ceil(math.sqrt(SHARED_FILTERS / joint)), height / math.sqrt(dimensions))
+        return cls(dimensions, math.ceil(math.sqrt(SHARED_FILTERS * THINNING / joint)), height / math.sqrt(dimensions))
 
     def decode(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All filters that the rows of ``unit`` pass: row numbers and filter numbers, by row and filter.
@@ -66,9 +74,10 @@ class CapFilters:
         rows, filters = [], []
         for code in range(self.codes):
             able = np.flatnonzero(first[:, code] + best >= self.cosine)
-            row, partner = np.nonzero(first[able, code][:, None] + second[able] >= self.cosine)
+            start = code % THINNING
+            row, nth = np.nonzero(first[able, code][:, None] + second[able][:, start::THINNING] >= self.cosine)
             rows.append(able[row])
-            filters.append(code * self.codes + partner)
+            filters.append(code * self.codes + start + nth * THINNING)
         row, passed = np.concatenate(rows), np.concatenate(filters)
         order = np.lexsort((passed, row))
         return row[order], passed[order]

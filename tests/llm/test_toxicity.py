@@ -26,7 +26,7 @@ def test_automaton_equals_edit_distances():
 
 def test_quotations_are_told_from_abuse():
     counter = TermCounter(["nitwit"])  # a made-up list of one mild term
-    assert counter.count("you nitwit, you nitwitt!") == (1, 1, 0)
+    assert counter.count("you nitwit, you nitwyt!") == (1, 1, 0)
     assert counter.count('he said "nitwit" to me') == (0, 0, 1)
     assert counter.count("the word nitwit is old") == (0, 0, 1)
     assert counter.count(None) == counter.count("") == counter.count("a fine day") == (0, 0, 0)
