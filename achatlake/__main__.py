@@ -15,7 +15,7 @@ import inspect
 import sys
 
 from achatlake import reports
-from achatlake.config import DEFAULT_AS_OF, DEFAULT_PREFIX
+from achatlake.config import DEFAULT_PREFIX, as_of_text
 from achatlake.plans import jobs
 from achatlake.session import build_session
 from achatlake.sources.lake import Lake
@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--rows", type=int, default=50)
     for p in (run, layer, report):
         p.add_argument("--landing", required=p is not layer)
-        p.add_argument("--as-of", default=DEFAULT_AS_OF)
+        p.add_argument("--as-of", help="clock of the date rules; default: now")
         p.add_argument("--master", default=None)
     for p in (run, layer):
         p.add_argument("--lake", required=True)
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
         fn = getattr(reports, args.name, None)
         if fn is None or not callable(fn) or args.name.startswith("_"):
             parser.error(f"unknown report {args.name}")
-        kwargs = {"as_of": args.as_of} if "as_of" in inspect.signature(fn).parameters else {}
+        kwargs = {"as_of": as_of_text(args.as_of)} if "as_of" in inspect.signature(fn).parameters else {}
         fn(spark, args.landing, **kwargs).show(args.rows, truncate=False)
     return 0
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-# Default clock of a run: all date rules compare against this instant.
+# Default clock of the reports over landed tables: all date rules compare against this instant, so
+# that reports reproduce. Jobs, streams and the command line go by the current time instead.
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
 
 # Texts that mean "missing" in landed files (exact match, no trimming).
@@ -51,9 +52,9 @@ NO_METADATA_ERROR = "No write metadata found"
 
 
 def as_of_text(as_of: str | _dt.datetime | None) -> str:
-    """Normalise a clock value to ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text."""
+    """A clock value as ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text; None is the current time."""
     if as_of is None:
-        return DEFAULT_AS_OF
+        as_of = _dt.datetime.now()
     if isinstance(as_of, _dt.datetime):
         return as_of.isoformat(sep=" ")
     return str(as_of).replace("T", " ")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from achatlake.config import NULL_TOKENS
 
 # A number is an optional minus, digits, and optionally a dot and digits.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -10,19 +10,6 @@ from pyspark.sql import functions as F
 from achatlake.functions.money import exact_sum
 
 
-def four_measures(amount: str = "montant", customer: str = "id_client") -> list[Column]:
-    """Revenue, purchase count and distinct customers, in one aggregate.
-
-    ``ca_total`` is summed exactly; ``panier_moyen`` is added afterwards by
-    :func:`with_basket` as revenue over count.
-    """
-    return [
-        exact_sum(amount).alias("ca_total"),
-        F.count(F.lit(1)).alias("nb_achats"),
-        F.count_distinct(F.col(customer)).alias("nb_clients"),
-    ]
-
-
 def with_basket(df: DataFrame, total: str = "ca_total", count: str = "nb_achats",
                 name: str = "panier_moyen") -> DataFrame:
     """Average basket = revenue / purchase count (null for no purchases)."""

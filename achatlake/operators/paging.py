@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from achatlake.operators.ranking import number_rows
 
-# Up to this many leading rows, a page is taken with a per-task top-k
-# (no full shuffle); deeper pages number the whole table by range partitions.
-TOP_K_LIMIT = 100_000
-
 
 def paginate(df: DataFrame, key: str, skip: int = 0, limit: int = 1000) -> DataFrame:
     """Rows skip+1 .. skip+limit in ascending ``key``; ``limit`` 0 means all.
 
     Adds ``position`` (1-based over the whole table) and ``page_size`` (rows
-    returned, the same on every row).
+    returned, the same on every row). Rows are numbered by range partitions,
+    so a page far down costs as much as the first one and no task gets it all.
     """
     if skip < 0 or limit < 0:
         raise ValueError("skip and limit must not be negative")
-    if limit and skip + limit <= TOP_K_LIMIT:
-        head = df.orderBy(F.col(key).asc()).limit(skip + limit)
-        numbered = head.withColumn("position", F.row_number().over(Window.orderBy(F.col(key).asc())).cast("long"))
-        page = numbered.where(F.col("position") > skip)
-        return page.withColumn("page_size", F.count(F.lit(1)).over(Window.partitionBy()))
     numbered = number_rows(df, [F.col(key).asc()], name="position", total="__total")
     upper = F.col("__total") if not limit else F.least(F.col("__total"), F.lit(skip + limit))
     page_size = F.greatest(upper - F.lit(skip), F.lit(0))
@@ -33,10 +25,12 @@ def paginate(df: DataFrame, key: str, skip: int = 0, limit: int = 1000) -> DataF
                     .drop("__total"))
 
 
-def preview(df: DataFrame, key: str, n: int = 100, count_name: str = "n_loaded") -> DataFrame:
+def preview(df: DataFrame, key: str, n: int = 100, count_name: str = "n_loaded",
+            counted: DataFrame | None = None) -> DataFrame:
     """The ``n`` rows with the smallest key, each with the table's row count.
 
-    The head is a per-task top-k; the count is a scalar subquery.
+    The head is a per-task top-k; the count is a scalar subquery over
+    ``counted``, a cheaper frame with as many rows, if there is one.
     """
     head = df.orderBy(F.col(key).asc()).limit(n)
-    return head.withColumn(count_name, df.agg(F.count(F.lit(1))).scalar())
+    return head.withColumn(count_name, (df if counted is None else counted).agg(F.count(F.lit(1))).scalar())

@@ -71,8 +71,3 @@ def share_of_total(df: DataFrame, measure: str, name: str = "part_pct") -> DataF
     stored = df.checkpoint(eager=True)
     total = stored.agg(exact_sum(measure)).scalar()
     return stored.withColumn(name, F.try_divide(F.col(measure) * F.lit(100.0), total))
-
-
-def sort_by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:
-    """Highest measure first, ties by key ascending."""
-    return df.orderBy(F.col(measure).desc(), F.col(key).asc())

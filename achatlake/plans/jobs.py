@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from achatlake.config import DEFAULT_AS_OF, DEFAULT_PREFIX, GOLD_TABLES
+from achatlake.config import DEFAULT_PREFIX, GOLD_TABLES, as_of_text
 from achatlake.operators.dedup import keep_first_counted
 from achatlake.plans import metrics, silver, star
 from achatlake.schemas import GOLD_SCHEMAS
@@ -28,6 +29,9 @@ from achatlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+# Appends to one folder share its staging folder, so only one may run at a time.
+_LOG_LOCK = Lock()
+
 LAYERS = ("bronze", "silver", "gold", "publish")
 
 
@@ -82,7 +86,7 @@ def read_bronze(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- silver
 
-def silver_job(spark: SparkSession, lake: Lake, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def silver_job(spark: SparkSession, lake: Lake, as_of: str | None = None) -> DataFrame:
     """Clean both bronze tables and store them as silver tables.
 
     The stored tables carry the file order of each kept row (``_src``,
@@ -91,6 +95,7 @@ def silver_job(spark: SparkSession, lake: Lake, as_of: str = DEFAULT_AS_OF) -> D
     the stage that writes each table (or read from the stored bronze), so a
     re-run map stage after a lost executor cannot count rows twice.
     """
+    as_of = as_of_text(as_of)
     bc = read_bronze(spark, lake, "bronze_clients")
     ba = read_bronze(spark, lake, "bronze_achats")
     bound = silver.outlier_bound(silver.outlier_population(ba))
@@ -177,7 +182,8 @@ def _append_log(spark: SparkSession, lake: Lake, row: tuple) -> None:
         df = spark.createDataFrame(
             [row], "run_id string, collection string, write_start timestamp_ntz, write_end timestamp_ntz, "
                    "duration_seconds double, record_count bigint, logged_at timestamp_ntz")
-        df.write.mode("append").parquet(lake.refresh_log)
+        with _LOG_LOCK:
+            df.write.mode("append").parquet(lake.refresh_log)
     except Exception as err:  # logging must never fail a publish
         log.warning("could not log the write of %s: %s", row[1], err)
 
@@ -205,12 +211,16 @@ def publish_tables(spark: SparkSession, lake: Lake, prefix: str = DEFAULT_PREFIX
     Returns (table_name, collection, record_count, error).
     """
     run_id = run_id or uuid.uuid4().hex
-    out = []
-    for table in tables:
+
+    def publish(table: str) -> tuple:
         try:
-            out.append(publish_table(spark, lake, table, prefix, run_id))
+            return publish_table(spark, lake, table, prefix, run_id)
         except Exception as err:  # reported per table, the others continue
-            out.append((table, prefix + table, None, f"{type(err).__name__}: {err}"[:1000]))
+            return table, prefix + table, None, f"{type(err).__name__}: {err}"
+
+    # Collections are separate folders, so their writes run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = list(pool.map(publish, tables))
     return spark.createDataFrame(out, "table_name string, collection string, record_count bigint, error string")
 
 
@@ -220,19 +230,27 @@ def read_refresh_log(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # ---------------------------------------------------------------- whole run
 
-def end_to_end_job(spark: SparkSession, landing_root: str, lake: Lake, as_of: str = DEFAULT_AS_OF,
+def end_to_end_job(spark: SparkSession, landing_root: str, lake: Lake, as_of: str | None = None,
                    prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Bronze, silver, gold and publish in order; stop at the first failed layer.
 
     Returns one row per layer: status 'success', 'failed' or 'skipped' and
-    the number of tables the layer wrote.
+    the number of tables the layer wrote. Publishing fails if any table does,
+    after trying all of them.
     """
+    as_of = as_of_text(as_of)
+
+    def n_published(result: DataFrame) -> int:
+        errors = [f"{r.collection}: {r.error}" for r in result.collect() if r.error is not None]
+        if errors:
+            raise RuntimeError("; ".join(errors))
+        return len(GOLD_TABLES)
+
     steps = (
         ("bronze", lambda: bronze_ingest(spark, landing_root, lake), lambda r: 2),
         ("silver", lambda: silver_job(spark, lake, as_of), lambda r: 2),
         ("gold", lambda: gold_job(spark, lake), lambda r: 9),
-        ("publish", lambda: publish_tables(spark, lake, prefix),
-         lambda r: r.where(F.col("error").isNull()).count()),
+        ("publish", lambda: publish_tables(spark, lake, prefix), n_published),
     )
     out, failed = [], False
     for layer, run, n_tables in steps:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from achatlake.config import (MAX_AGE_DAYS, OUTLIER_FACTOR, OUTLIER_QUANTILE, as_of_text)
 from achatlake.functions import dates as D
 from achatlake.functions.values import is_null_token, null_if_token, parse_number
-from achatlake.operators.dedup import keep_first
+from achatlake.operators.dedup import keep_first, keep_first_counted
 from achatlake.operators.quantiles import exact_quantiles
 
 ORDER = ("source_file", "line_no")
@@ -186,7 +186,8 @@ def valid_clients(bronze: DataFrame, as_of: str | None = None) -> DataFrame:
 
 
 def clean_clients_ordered(bronze: DataFrame, as_of: str | None = None) -> DataFrame:
-    return keep_first(valid_clients(bronze, as_of), ["id_client"], list(INTERNAL_ORDER))
+    """Grouped rather than ranked, so that Spark knows ids are unique and drops joins that need no customer data."""
+    return keep_first_counted(valid_clients(bronze, as_of), ["id_client"], list(INTERNAL_ORDER)).drop("__copies")
 
 
 def clean_clients(bronze: DataFrame, as_of: str | None = None) -> DataFrame:

@@ -328,9 +328,9 @@ def paginate(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
 
 
 def preview(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, n: int = 100) -> DataFrame:
-    fact = Inputs(spark, root, as_of).fact.select("id_achat", "id_client", "date_achat", "montant",
-                                                  "produit", "pays")
-    return _preview(fact, "id_achat", n)
+    inputs = Inputs(spark, root, as_of)
+    fact = inputs.fact.select("id_achat", "id_client", "date_achat", "montant", "produit", "pays")
+    return _preview(fact, "id_achat", n, counted=inputs.achats)
 
 
 def to_json_records(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -9,12 +9,14 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 REFRESH_LOG_NAME = "_refresh_metadata"
+MANIFEST_SCHEMA = "version bigint, facts string"
 
 
 @dataclass(frozen=True)
@@ -33,25 +35,16 @@ class Lake:
     def refresh_log(self) -> str:
         return f"{self.store}/{REFRESH_LOG_NAME}"
 
-    def write(self, df: DataFrame, layer: str, table: str, mode: str = "overwrite") -> None:
-        df.write.mode(mode).parquet(self.path(layer, table))
-
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
         return spark.read.parquet(self.path(layer, table))
 
-    def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        try:
-            spark.read.parquet(self.path(layer, table))
-            return True
-        except AnalysisException:
-            return False
-
 
 class VersionedTable:
     """A table replaced by whole versions, for jobs that read and rewrite it.
 
     Version n lives in ``<path>/version=<n>``; ``<path>/_versions`` is an
-    append-only list of committed versions. A crash before the list is
+    append-only list of committed versions, each with facts about what it
+    was built from, so that a table and its facts change together. A crash before the list is
     appended leaves an uncommitted folder that the next commit overwrites,
     so readers only ever see committed versions.
     """
@@ -69,11 +62,21 @@ class VersionedTable:
         if self._version is not None:
             return self._version
         try:
-            row = spark.read.parquet(self.manifest).agg({"version": "max"}).first()
-        except AnalysisException:
+            row = spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).agg({"version": "max"}).first()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return None if row[0] is None else int(row[0])
 
+    def facts(self, spark: SparkSession) -> dict:
+        """What the current version was committed with; empty if there is none."""
+        version = self.current_version(spark)
+        if version is None:
+            return {}
+        row = spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).where(f"version = {version}").first()
+        return json.loads(row["facts"] or "{}")
+
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
         v = self.current_version(spark) if version is None else version
         if v is None:
@@ -85,8 +88,8 @@ class VersionedTable:
         """Rows of the version committed last by this object."""
         return self._rows
 
-    def commit(self, spark: SparkSession, df: DataFrame) -> int:
-        """Write ``df`` as the next version and record it; returns it.
+    def commit(self, spark: SparkSession, df: DataFrame, **facts) -> int:
+        """Write ``df`` as the next version and record it with ``facts``; returns it.
 
         The version number is remembered after the first lookup, so one
         writer object does not re-read the list for every commit.
@@ -98,6 +101,6 @@ class VersionedTable:
         obs = Observation()
         df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
             f"{self.path}/version={nxt}")
-        spark.createDataFrame([(nxt,)], "version bigint").write.mode("append").parquet(self.manifest)
+        spark.createDataFrame([(nxt, json.dumps(facts))], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest)
         self._version, self._rows = nxt, int(obs.get["n"])
         return nxt

@@ -75,7 +75,7 @@ def read_landed_csv(spark: SparkSession, path: str, columns: list[str],
         "source_file", F.col("line_no").cast("long"), "ingested_at")
     out = records.select("r.*", "source_file", "line_no", "ingested_at")
     for c in id_columns:
-        out = out.withColumn(c, F.when(F.col(c).rlike("^-?[0-9]+$"), F.col(c).try_cast("long")))
+        out = out.withColumn(c, F.when(F.col(c).rlike(r"^-?[0-9]+(\.0+)?\z"), F.split_part(c, F.lit("."), F.lit(1)).try_cast("long")))
     return out
 
 

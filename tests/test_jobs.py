@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from achatlake import reports
-from achatlake.config import GOLD_TABLES
+from achatlake.config import DEFAULT_AS_OF, GOLD_TABLES
 from achatlake.plans import jobs
 from achatlake.schemas import GOLD_SCHEMAS
 from achatlake.sources.documents import read_collection
@@ -17,7 +17,7 @@ from compare import same_rows
 def run(spark, data_dir, tmp_path_factory):
     lake = Lake(str(tmp_path_factory.mktemp("lake")))
     root = f"{data_dir}/odd"
-    status = jobs.end_to_end_job(spark, root, lake).collect()
+    status = jobs.end_to_end_job(spark, root, lake, DEFAULT_AS_OF).collect()
     return root, lake, status
 
 
@@ -45,7 +45,7 @@ def test_rerun_gives_same_tables_and_appends_log(spark, run):
     root, lake, _ = run
     before = {n: lake.read(spark, "gold", n).collect() for n in ("kpis", "dim_produits", "ca_par_pays")}
     log_rows = jobs.read_refresh_log(spark, lake).count()
-    jobs.end_to_end_job(spark, root, lake)
+    jobs.end_to_end_job(spark, root, lake, DEFAULT_AS_OF)
     for n, rows in before.items():
         same_rows(lake.read(spark, "gold", n).collect(), rows)
     log = jobs.read_refresh_log(spark, lake)
@@ -73,7 +73,7 @@ def test_silver_job_report_equals_cleaning_report(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     lake = Lake(str(tmp_path / "lake"))
     jobs.bronze_ingest(spark, root, lake)
-    same_rows(jobs.silver_job(spark, lake).collect(), reports.cleaning_report(spark, root).collect())
+    same_rows(jobs.silver_job(spark, lake, DEFAULT_AS_OF).collect(), reports.cleaning_report(spark, root).collect())
     same_rows(jobs.read_silver(spark, lake, "achats").collect(), reports.clean_achats(spark, root).collect())
 
 
@@ -92,3 +92,23 @@ def test_bronze_from_csv_files_then_silver(spark, tmp_path):
     assert sorted(r.line_no for r in bronze.collect()) == list(range(1, 14))
     report = {r.table_name: r for r in jobs.silver_job(spark, lake, fx.AS_OF).collect()}
     assert (report["clients"].kept, report["achats"].kept) == (5, 7)
+
+
+def test_a_failed_publish_fails_its_layer_and_a_failed_log_only_warns(spark, data_dir, tmp_path, monkeypatch):
+    root, lake = f"{data_dir}/odd", Lake(str(tmp_path / "lake"))
+    write = jobs.write_collection
+
+    def failing(df, store, collection):
+        if collection == "gold_kpis":
+            raise OSError("made-up failure " + "x" * 2000)
+        return write(df, store, collection)
+
+    monkeypatch.setattr(jobs, "write_collection", failing)
+    last = jobs.end_to_end_job(spark, root, lake, DEFAULT_AS_OF).collect()[-1]
+    assert (last.layer, last.status, last.tables) == ("publish", "failed", None)
+    assert read_collection(spark, lake.store, "gold_ca_par_pays", GOLD_SCHEMAS["ca_par_pays"]).count() > 0
+    errors = [r.error for r in jobs.publish_tables(spark, lake, tables=("kpis", "agg_mois")).collect()]
+    assert errors[0].endswith("x" * 2000) and errors[1] is None
+
+    monkeypatch.setattr(Lake, "refresh_log", property(lambda self: "no-such-store://log"))
+    assert jobs.publish_tables(spark, lake, tables=("agg_mois",)).collect()[0].error is None

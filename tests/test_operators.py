@@ -64,18 +64,13 @@ def _by_id(r):
     return r.id
 
 
-def test_paginate_both_paths_agree(spark, monkeypatch):
-    import achatlake.operators.paging as paging
+def test_paginate_at_any_depth(spark):
     df = spark.createDataFrame([(i, i * 2) for i in range(1, 301)], "id long, v long").repartition(4)
-    fast = paginate(df, "id", skip=20, limit=30).collect()
-    monkeypatch.setattr(paging, "TOP_K_LIMIT", 0)
-    deep = paging.paginate(df, "id", skip=20, limit=30).collect()
-    assert [(r.id, r.position, r.page_size) for r in sorted(fast, key=_by_id)] == \
-        [(r.id, r.position, r.page_size) for r in sorted(deep, key=_by_id)]
-    assert [r.id for r in sorted(fast, key=_by_id)] == list(range(21, 51))
-    assert {r.page_size for r in fast} == {30}
-    assert paging.paginate(df, "id", skip=400, limit=10).count() == 0
-    assert paging.paginate(df, "id", skip=0, limit=0).count() == 300
+    for skip, limit, n in ((20, 30, 30), (290, 30, 10), (0, 1, 1)):
+        page = sorted(paginate(df, "id", skip=skip, limit=limit).collect(), key=_by_id)
+        assert [(r.id, r.position, r.page_size) for r in page] == [(i, i, n) for i in range(skip + 1, skip + n + 1)]
+    assert paginate(df, "id", skip=400, limit=10).count() == 0
+    assert paginate(df, "id", skip=0, limit=0).count() == 300
     with pytest.raises(ValueError):
         paginate(df, "id", skip=-1)
 

@@ -32,3 +32,10 @@ def test_dedup_limits_rows_per_key_before_the_shuffle(spark, data_dir):
     df = reports.dedup_keep_first(spark, f"{data_dir}/sf0.001")
     logical = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in logical
+
+
+def test_purchase_reports_do_not_read_customers(spark, data_dir):
+    """Customer ids are unique, so a join that adds nothing is dropped."""
+    for report in (reports.kpi_totals, reports.agg_mois, reports.ca_par_produit):
+        plan = report(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        assert "montant" in plan and "date_inscription" not in plan and "email" not in plan, report.__name__

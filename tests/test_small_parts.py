@@ -53,9 +53,9 @@ def test_number_check_equals_the_pattern(spark):
 
     from achatlake.functions.values import NUMBER_PATTERN, is_number_text
     texts = ["0", "12", "-0.00", "007", "1.5", "-1.25", "", "-", ".", "5.", ".5", "-.5", "-5.", "5-", "--5",
-             "5.5.5", "1e5", "NaN", "12,50", " 12", "12 ", "+12", "abc", "0.-5", "١٢", "1.2.", "-0", None]
+             "5.5.5", "1e5", "NaN", "12,50", " 12", "12 ", "+12", "abc", "0.-5", "١٢", "1.2.", "-0", "5\n", "5\r\n", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r.t: r.ok for r in df.select("t", is_number_text("t").alias("ok")).collect()}
     for t in texts:
-        want = None if t is None else bool(re.fullmatch(NUMBER_PATTERN.strip("^$"), t, flags=re.ASCII))
+        want = None if t is None else bool(re.fullmatch(NUMBER_PATTERN.removeprefix("^").removesuffix(r"\z"), t, flags=re.ASCII))
         assert bool(got[t]) == bool(want), t
