@@ -15,27 +15,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from achatlake.llm.memory import Memory
 from achatlake.llm.staging import send_package
 
 SPACE = "▁"
-# Words and token pairs that a task remembers, and the length of words up to which it does.
-REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 40
-
-
-class _Memory(dict):
-    """Results of a function; forgets all of them when it is full."""
-
-    def __init__(self, function, worth=lambda key: True):
-        super().__init__()
-        self.function, self.worth = function, worth
-
-    def __missing__(self, key):
-        value = self.function(key)
-        if self.worth(key):
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[key] = value
-        return value
+# Longest words that a task remembers.
+REMEMBERED_LENGTH = 40
 
 
 class PieceCodec:
@@ -70,8 +55,8 @@ class PieceCodec:
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
-        self.together = _Memory(self._goes_after)
-        self.words = _Memory(lambda word: array("I", self._encode_word(word)).tobytes(),
+        self.together = Memory(self._goes_after)
+        self.words = Memory(lambda word: array("I", self._encode_word(word)).tobytes(),
                              lambda word: len(word) <= REMEMBERED_LENGTH)
 
     def encode(self, text: str) -> bytes:

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from achatlake.llm.memory import Memory
 from achatlake.llm.staging import send_package, stored
 
 # Most labelled texts that the lexicon and the weights are learned from.
@@ -97,27 +98,21 @@ class TermAutomaton:
 
 
 class TermCounter:
-    """Counts a text's terms: plain, misspelled, and those that are quoted or reported."""
+    """Counts a text's terms: plain, misspelled, and those that are quoted or reported.
+
+    Few words get past their first letters, and what is known of those is remembered.
+    """
 
     def __init__(self, terms: Iterable[str]):
         self.automaton = TermAutomaton(terms)
-        self.beginnings: dict[str, bool] = {}
-
-    def _worth_reading(self, beginning: str) -> bool:
-        known = self.beginnings.get(beginning)
-        if known is None:
-            known = not beginning.isalpha() or self.automaton.can_start(beginning)
-            self.beginnings[beginning] = known
-        return known
+        self.beginnings = Memory(lambda start: not start[0].isalnum() or self.automaton.can_start(_EDGES.sub("", start)))
+        self.words = Memory(lambda word: self.automaton.edits(_EDGES.sub("", word)))
 
     def count(self, text: str | None) -> tuple[int, int, int]:
         words = (text or "").lower().split()
-        known = self.beginnings
+        beginnings, known = self.beginnings, self.words
         counts = [0, 0, 0]
-        for beginning in {w[:STEM] for w in words} - known.keys():
-            self._worth_reading(beginning)
-        for i, word in [(i, w) for i, w in enumerate(words) if known[w[:STEM]]]:
-            edits = self.automaton.edits(_EDGES.sub("", word))
+        for i, edits in [(i, known[w]) for i, w in enumerate(words) if beginnings[w[:STEM]]]:
             if edits is not None:
                 counts[2 if self._is_quoted(words, i) else edits] += 1
         return tuple(counts)
