@@ -18,9 +18,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def money(c, scale: int = MONEY_SCALE) -> Column:
+    """The amount as a decimal, to be summed exactly in several steps."""
+    return _col(c).cast(DecimalType(38, scale))
+
+
 def exact_sum(c, scale: int = MONEY_SCALE) -> Column:
     """Sum as a double, accumulated exactly in a decimal; null when empty."""
-    return F.sum(_col(c).cast(DecimalType(38, scale))).cast("double")
+    return F.sum(money(c, scale)).cast("double")
 
 
 def exact_total(c, scale: int = MONEY_SCALE) -> Column:

@@ -318,6 +318,81 @@ SELECT CAST(write_end AS DATE) AS day, collection, COUNT(*) AS n_writes, SUM(rec
 FROM typed_log GROUP BY 1, 2"""
 
 
+CLIENT_CHURN_BY_COUNTRY_SQL = _with("""SELECT pays, COUNT(*) AS nb_clients,
+       COUNT(*) FILTER (WHERE derniere < DATE '2026-07-01' - 365) AS nb_clients_perdus
+FROM (SELECT id_client, pays, MAX(date_achat) AS derniere FROM fact_achats WHERE pays IS NOT NULL GROUP BY ALL)
+GROUP BY pays""")
+
+COHORT_RETENTION_SQL = _with(f""", firsts AS (
+  SELECT id_client, date_trunc('month', MIN(date_achat)) AS debut FROM fact_achats GROUP BY 1
+), cells AS (
+  SELECT debut, date_diff('month', debut, date_trunc('month', date_achat)) AS ecart,
+         COUNT(DISTINCT id_client) AS nb, {_money('montant')} AS ca
+  FROM fact_achats JOIN firsts USING (id_client) GROUP BY 1, 2
+)
+SELECT strftime(c.debut, '%Y-%m') AS cohorte, CAST(c.ecart AS INTEGER) AS mois_ecoules, c.nb AS nb_clients,
+       c.ca AS ca_total, 100.0 * c.nb / z.nb AS taux_retention
+FROM cells c JOIN cells z ON z.debut = c.debut AND z.ecart = 0""")
+
+DIM_CLIENTS_HISTORY_SQL = _with(""", sent AS (
+  SELECT v.*, CAST(l.landed AS DATE) AS landed,
+         lag({'a': nom, 'b': email, 'c': v.date_inscription, 'd': v.pays}) OVER w AS before
+  FROM valid_clients v
+  JOIN (SELECT source_file, line_no, MIN(ingested_at) AS landed FROM bronze_clients GROUP BY ALL) l
+    USING (source_file, line_no)
+  WINDOW w AS (PARTITION BY id_client ORDER BY source_file, line_no)
+), changed AS (
+  SELECT * FROM sent
+  WHERE before IS NULL OR nom <> before.a OR email <> before.b OR date_inscription <> before.c
+     OR pays IS DISTINCT FROM before.d
+)
+SELECT id_client, CAST(row_number() OVER w AS INTEGER) AS version, nom, email, date_inscription, pays,
+       landed AS valid_from, lead(landed) OVER w AS valid_to, lead(1) OVER w IS NULL AS is_current
+FROM changed WINDOW w AS (PARTITION BY id_client ORDER BY source_file, line_no)""")
+
+DUPLICATE_LOADS_SQL = " UNION ALL ".join(f"""SELECT '{table}' AS table_name, source_file, COUNT(*) AS n_lines,
+       CAST(SUM(n) AS BIGINT) AS n_rows, MIN(n) AS min_copies, MAX(n) AS max_copies
+FROM (SELECT source_file, line_no, COUNT(*) AS n FROM {table} GROUP BY ALL) GROUP BY source_file HAVING MAX(n) > 1"""
+                                         for table in ("bronze_clients", "bronze_achats"))
+
+AMOUNT_BY_LANDING_DELAY_SQL = _with(f"""SELECT CAST(landed - date_achat AS INTEGER) AS delay_days,
+       COUNT(*) AS nb_achats, {_money('montant')} AS ca_total
+FROM clean_achats_ordered
+JOIN (SELECT source_file, line_no, CAST(MIN(ingested_at) AS DATE) AS landed FROM bronze_achats GROUP BY ALL)
+  USING (source_file, line_no)
+GROUP BY 1""")
+
+IGNORED_CORRECTIONS_SQL = _with("""SELECT f.id_achat, f.montant, l.montant AS montant_dernier,
+       l.montant - f.montant AS ecart, f.produit, l.produit AS produit_dernier
+FROM clean_achats_ordered f
+JOIN (SELECT *, row_number() OVER (PARTITION BY id_achat ORDER BY source_file DESC, line_no DESC) AS back
+      FROM valid_achats) l ON l.id_achat = f.id_achat AND l.back = 1
+WHERE f.id_client <> l.id_client OR f.date_achat <> l.date_achat OR f.montant <> l.montant
+   OR f.produit IS DISTINCT FROM l.produit""")
+
+QUARANTINE_REJECTS_SQL = _with(f""", judged AS (
+  SELECT 'clients' AS table_name, id_client AS id, source_file, line_no,
+         CASE WHEN id_client IS NULL OR {_tok('nom')} OR {_tok('email')} OR {_tok('date_inscription')} THEN 'missing'
+              WHEN NOT contains(email, '@') THEN 'email'
+              WHEN {_date('date_inscription')} IS NULL THEN 'date'
+              WHEN {_date('date_inscription')} > {AS_OF} THEN 'future' END AS fault
+  FROM bronze_clients
+  UNION ALL
+  SELECT 'achats', id_achat, source_file, line_no,
+         CASE WHEN id_achat IS NULL OR id_client IS NULL OR {_tok('date_achat')} OR {_num('montant')} IS NULL
+              THEN 'missing'
+              WHEN {_num('montant')} < 0 THEN 'negative'
+              WHEN {_num('montant')} > (SELECT upper_bound FROM bound) THEN 'outlier'
+              WHEN {_date('date_achat')} IS NULL THEN 'date'
+              WHEN {_date('date_achat')} > {AS_OF} THEN 'future'
+              WHEN {_date('date_achat')} < {AS_OF} - INTERVAL 3650 DAY THEN 'too_old' END
+  FROM bronze_achats
+)
+SELECT table_name, source_file, line_no, COALESCE(fault, 'duplicate') AS reason
+FROM (SELECT *, row_number() OVER (PARTITION BY table_name, fault, id ORDER BY source_file, line_no) AS rn FROM judged)
+WHERE fault IS NOT NULL OR rn > 1""")
+
+
 def _status(names: tuple[str, ...]) -> str:
     values = ", ".join(f"('{n}')" for n in names)
     return f"""WITH {_LATEST},

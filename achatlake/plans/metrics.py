@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from achatlake.functions import dates as D
-from achatlake.functions.money import exact_sum, exact_total
+from achatlake.functions.money import exact_sum, exact_total, money
 from achatlake.operators.distribution import box_stats, histogram
 from achatlake.operators.measures import measures_by, with_basket
 from achatlake.operators.quantiles import approx_quantiles, exact_quantiles
@@ -32,13 +32,28 @@ def kpi_distinct_clients(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count_distinct("id_client").alias("nb_clients_uniques"))
 
 
-def revenue_per_client(fact: DataFrame) -> DataFrame:
+def customer_sales(achats: DataFrame, clients: DataFrame, *periods: Column) -> DataFrame:
+    """Exact revenue and count per buying customer (and period), with the customer's country.
+
+    Purchases are summed before the join, so a customer with a large share of them joins as one row.
+    """
+    sales = achats.groupBy("id_client", *periods).agg(F.sum(money("montant")).alias("ca"),
+                                                      F.count(F.lit(1)).alias("nb_achats"))
+    return sales.join(clients.select("id_client", "pays"), "id_client", "left")
+
+
+def revenue_per_client(sales: DataFrame) -> DataFrame:
     """Revenue, count, basket and country per buying customer."""
-    per = (fact.groupBy("id_client")
-               .agg(exact_sum("montant").alias("ca_total"),
-                    F.count(F.lit(1)).alias("nb_achats"),
-                    F.max("pays").alias("pays")))
-    return with_basket(per).select("id_client", "ca_total", "nb_achats", "panier_moyen", "pays")
+    named = sales.withColumn("ca_total", F.col("ca").cast("double"))
+    return with_basket(named).select("id_client", "ca_total", "nb_achats", "panier_moyen", "pays")
+
+
+def country_measures(sales: DataFrame, *periods: str) -> DataFrame:
+    """The four measures per known country (and period) over the sales of each customer."""
+    known = sales.where(F.col("pays").isNotNull())
+    return with_basket(known.groupBy(*periods, "pays").agg(
+        exact_sum("ca").alias("ca_total"), F.sum("nb_achats").alias("nb_achats"),
+        F.count(F.lit(1)).alias("nb_clients"))).select(*periods, "pays", *MEASURES)
 
 
 def kpi_revenue_per_client(fact: DataFrame) -> DataFrame:
@@ -125,9 +140,13 @@ def agg_mois(fact: DataFrame) -> DataFrame:
 
 
 def ca_par_pays(fact: DataFrame) -> DataFrame:
-    """The four measures per known country, highest revenue first."""
-    out = measures_by(fact.where(F.col("pays").isNotNull()), ["pays"]).select("pays", *MEASURES)
-    return out.orderBy(F.col("ca_total").desc(), F.col("pays").asc())
+    """The four measures per known country of a stored fact, highest revenue first."""
+    return by_revenue(measures_by(fact.where(F.col("pays").isNotNull()), ["pays"]).select("pays", *MEASURES))
+
+
+def by_revenue(summary: DataFrame) -> DataFrame:
+    """Countries in order of revenue, highest first."""
+    return summary.orderBy(F.col("ca_total").desc(), F.col("pays").asc())
 
 
 def ca_par_produit(fact: DataFrame) -> DataFrame:
@@ -137,12 +156,6 @@ def ca_par_produit(fact: DataFrame) -> DataFrame:
                .orderBy(F.col("ca_total").desc(), F.col("produit").asc()))
 
 
-def agg_mois_pays(fact: DataFrame) -> DataFrame:
-    """The four measures per month and known country."""
-    out = measures_by(fact.where(F.col("pays").isNotNull()), [F.col("annee_mois").alias("mois"), "pays"])
-    return out.select("mois", "pays", *MEASURES)
-
-
 def agg_mois_produit(fact: DataFrame) -> DataFrame:
     """Revenue, count and basket per month and named product."""
     out = measures_by(fact.where(F.col("produit").isNotNull()),

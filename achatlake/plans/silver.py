@@ -14,6 +14,7 @@ them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -125,11 +126,13 @@ def typed_achats(bronze: DataFrame) -> DataFrame:
 
 
 def valid_achats(bronze: DataFrame, as_of: str | None = None,
-                 bound: OutlierBound | None = None) -> tuple[DataFrame, OutlierBound]:
+                 bound: OutlierBound | None = None,
+                 carry: Sequence[str] = ()) -> tuple[DataFrame, OutlierBound]:
     """Typed purchase rows passing every rule, before deduplication.
 
     Keeps the file order as ``_src``/``_line``. The outlier bound is computed
     here unless given (for example when merging into a stored table).
+    ``carry`` names landed columns to keep beside the typed ones.
     """
     as_of = as_of_text(as_of)
     if bound is None:
@@ -146,7 +149,7 @@ def valid_achats(bronze: DataFrame, as_of: str | None = None,
         D.to_date(PARSED_TS).alias("date_achat"),
         F.col(AMOUNT).alias("montant"),
         null_if_token("produit").alias("produit"),
-        F.col("source_file").alias("_src"), F.col("line_no").alias("_line"))
+        F.col("source_file").alias("_src"), F.col("line_no").alias("_line"), *carry)
     return typed, bound
 
 
@@ -169,8 +172,8 @@ def with_email(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.col("email").isNotNull() & F.col("email").contains("@"))
 
 
-def valid_clients(bronze: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Typed customer rows passing every rule, before deduplication."""
+def valid_clients(bronze: DataFrame, as_of: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """Typed customer rows passing every rule, before deduplication, with the landed columns in ``carry``."""
     as_of = as_of_text(as_of)
     parsed = bronze.withColumn(PARSED_TS, D.parse_datetime("date_inscription"))
     kept = parsed.where(
@@ -182,7 +185,7 @@ def valid_clients(bronze: DataFrame, as_of: str | None = None) -> DataFrame:
         "id_client", "nom", "email",
         D.to_date(PARSED_TS).alias("date_inscription"),
         null_if_token("pays").alias("pays"),
-        F.col("source_file").alias("_src"), F.col("line_no").alias("_line"))
+        F.col("source_file").alias("_src"), F.col("line_no").alias("_line"), *carry)
 
 
 def clean_clients_ordered(bronze: DataFrame, as_of: str | None = None) -> DataFrame:

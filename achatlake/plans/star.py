@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from achatlake.functions import dates as D
+from achatlake.functions.money import exact_sum
 from achatlake.operators.ranking import number_rows, rank_small
 from achatlake.plans.silver import ACHATS_COLUMNS, CLIENTS_COLUMNS
 
@@ -96,7 +97,6 @@ def distinct_values(achats: DataFrame) -> DataFrame:
 
 def orphan_achats(achats: DataFrame, clients: DataFrame) -> DataFrame:
     """Purchases whose customer is not a clean customer, per customer id."""
-    from achatlake.functions.money import exact_sum
-    orphans = achats.join(clients.select("id_client"), "id_client", "left_anti")
-    return orphans.groupBy("id_client").agg(F.count(F.lit(1)).alias("nb_achats"),
+    sales = achats.groupBy("id_client").agg(F.count(F.lit(1)).alias("nb_achats"),
                                             exact_sum("montant").alias("ca_total"))
+    return sales.join(clients.select("id_client"), "id_client", "left_anti")

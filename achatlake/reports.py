@@ -22,7 +22,7 @@ from achatlake.operators.dedup import keep_first
 from achatlake.operators.paging import paginate as _paginate
 from achatlake.operators.paging import preview as _preview
 from achatlake.operators.quantiles import approx_quantiles
-from achatlake.plans import freshness, metrics, silver, star
+from achatlake.plans import audit, customers, freshness, metrics, silver, star
 from achatlake.sources import landing
 
 _log = logging.getLogger(__name__)
@@ -73,6 +73,10 @@ class Inputs:
     def fact(self) -> DataFrame:
         return self._get("fact", lambda: star.fact_achats(self.achats, self.clients))
 
+    def sales(self, *periods) -> DataFrame:
+        """Purchases summed per customer (and period), with the customer's country."""
+        return metrics.customer_sales(self.achats, self.clients, *periods)
+
     @property
     def log(self) -> DataFrame:
         return self._get("log", lambda: freshness.typed_log(landing.refresh_log(self.spark, self.root)))
@@ -247,7 +251,7 @@ def kpis(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFram
 
 
 def revenue_per_client(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.revenue_per_client(Inputs(spark, root, as_of).fact)
+    return metrics.revenue_per_client(Inputs(spark, root, as_of).sales())
 
 
 def agg_jour(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -262,8 +266,12 @@ def agg_mois(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Data
     return metrics.agg_mois(Inputs(spark, root, as_of).fact)
 
 
+def _countries(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    return metrics.country_measures(Inputs(spark, root, as_of).sales())
+
+
 def ca_par_pays(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.ca_par_pays(Inputs(spark, root, as_of).fact)
+    return metrics.by_revenue(_countries(spark, root, as_of))
 
 
 def ca_par_produit(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -271,7 +279,8 @@ def ca_par_produit(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
 
 
 def agg_mois_pays(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.agg_mois_pays(Inputs(spark, root, as_of).fact)
+    return metrics.country_measures(
+        Inputs(spark, root, as_of).sales(D.month_label("date_achat").alias("mois")), "mois")
 
 
 def agg_mois_produit(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -283,12 +292,12 @@ def revenue_share_produit(spark: SparkSession, root: str, as_of: str = DEFAULT_A
 
 
 def revenue_share_pays(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.revenue_share(metrics.ca_par_pays(Inputs(spark, root, as_of).fact), "pays")
+    return metrics.revenue_share(_countries(spark, root, as_of), "pays")
 
 
 def sort_by_revenue(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Country summary ranked by revenue, highest first, ties by country."""
-    ranked = metrics.rank_by_revenue(metrics.ca_par_pays(Inputs(spark, root, as_of).fact), "pays")
+    ranked = metrics.rank_by_revenue(_countries(spark, root, as_of), "pays")
     return ranked.select("rang", "pays", *metrics.MEASURES)
 
 
@@ -320,6 +329,63 @@ def agg_jour_approx_clients(spark: SparkSession, root: str, as_of: str = DEFAULT
     return metrics.agg_jour_approx_clients(Inputs(spark, root, as_of).fact)
 
 
+# ---------------------------------------------------------------- customers over time
+
+def client_churn_by_country(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                            days: int = 365) -> DataFrame:
+    """Buying customers per country, and those who stopped buying."""
+    inputs = Inputs(spark, root, as_of)
+    return customers.churn_by_country(inputs.achats, inputs.clients, as_of, days)
+
+
+def cohort_retention(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Buyers and revenue per month of first purchase and months since then."""
+    return customers.cohort_retention(Inputs(spark, root, as_of).achats)
+
+
+def dim_clients_history(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store every version of every customer, and return the stored table."""
+    versions = customers.client_versions(landing.bronze_clients(spark, root), as_of)
+    return _stored(versions, _new_lake(spark, "clients-history").path("gold", "dim_clients_history"))
+
+
+# ---------------------------------------------------------------- landed rows under audit
+
+def duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files loaded more than once, wholly or in part."""
+    return (audit.duplicate_loads(landing.bronze_clients(spark, root), "bronze_clients")
+            .unionByName(audit.duplicate_loads(landing.bronze_achats(spark, root), "bronze_achats")))
+
+
+def amount_by_landing_delay(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Purchases and revenue by days between purchase and landing."""
+    inputs = Inputs(spark, root, as_of)
+    return audit.amount_by_landing_delay(inputs.bronze_achats, as_of, inputs.bound)
+
+
+def ignored_corrections(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Purchases sent again with other values, and the revenue that would change."""
+    inputs = Inputs(spark, root, as_of)
+    valid, _ = silver.valid_achats(inputs.bronze_achats, as_of, inputs.bound)
+    return audit.ignored_corrections(valid)
+
+
+def quarantine_rejects(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store the landed rows that cleaning removes, whole and with the reason; return where each came from."""
+    lake = _new_lake(spark, "quarantine")
+    bound = Inputs(spark, root, as_of).bound
+    rejects = {
+        "clients": audit.rejected_rows(landing.numbered_rows(landing.bronze_clients(spark, root)), "id_client",
+                                       audit.client_fault(as_of)),
+        "achats": audit.rejected_rows(landing.numbered_rows(landing.bronze_achats(spark, root)), "id_achat",
+                                      audit.achat_fault(as_of, bound))}
+    clients, achats = (
+        _stored(rows, lake.path("quarantine", name))
+        .select(F.lit(name).alias("table_name"), "source_file", "line_no", "reason")
+        for name, rows in rejects.items())
+    return clients.unionByName(achats)
+
+
 # ---------------------------------------------------------------- reading the fact
 
 def paginate(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
@@ -335,7 +401,7 @@ def preview(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, n: int =
 
 def to_json_records(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each country summary row as one JSON object with explicit nulls."""
-    summary = metrics.ca_par_pays(Inputs(spark, root, as_of).fact)
+    summary = _countries(spark, root, as_of)
     return summary.select("pays", _to_json_records(summary).alias("doc"))
 
 
@@ -393,6 +459,11 @@ def _new_lake(spark: SparkSession, purpose: str):
     return Lake(work_folder(spark, purpose))
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land both raw tables as the bronze layer; rows landed per table."""
     from achatlake.plans import jobs

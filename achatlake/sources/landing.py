@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from achatlake.schemas import LANDED
 
@@ -31,6 +32,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def numbered_rows(landed: DataFrame) -> DataFrame:
+    """Add the Parquet file and row number of every landed row, which tell equal copies apart."""
+    return landed.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
 def bronze_clients(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "bronze_clients")
 
@@ -59,8 +65,6 @@ def read_landed_csv(spark: SparkSession, path: str, columns: list[str],
     ``id_columns`` are cast to long (null when not a whole number).
     Records must not span lines.
     """
-    from pyspark.sql import functions as F
-
     schema = ", ".join(f"`{c}` string" for c in columns)
     files = (spark.read.text(path, wholetext=True)
              .select("value", F.col("_metadata.file_name").alias("source_file"),
