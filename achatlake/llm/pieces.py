@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
@@ -55,14 +56,15 @@ class PieceCodec:
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
+        self.steps = Memory(self._steps_of)
         self.together = Memory(self._goes_after)
-        self.words = Memory(lambda word: array("I", self._encode_word(word)).tobytes(),
+        self.words = Memory(lambda word: array("I", self._encode_word(word.replace(" ", SPACE))).tobytes(),
                              lambda word: len(word) <= REMEMBERED_LENGTH)
 
     def encode(self, text: str) -> bytes:
         """Ids with begin and end marks, each as a little-endian unsigned 32-bit integer."""
         # Pieces never span a line break or the start of a word, so words are encoded one by one.
-        units = _UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else ()
+        units = _UNITS.findall(" " + text.replace(SPACE, " ")) if text else ()
         marks = array("I", [self.begin]).tobytes(), array("I", [self.end]).tobytes()
         return b"".join((marks[0], *map(self.words.__getitem__, units), marks[1]))
 
@@ -92,24 +94,47 @@ class PieceCodec:
         return ids[::-1]
 
     def _goes_after(self, pair: int) -> bool:
-        """Whether BPE keeps both tokens apart and whole. A first token only has to stay whole."""
-        before, piece = pair >> 32, pair & 0xFFFFFFFF
-        own = [self.names[before], self.names[piece]] if before else [self.names[piece]]
-        return self._merge("".join(own)) == own
-
-    def _merge(self, text: str) -> list[str]:
-        """BPE by its definition, for the short texts of two tokens: join the best pair until none is left."""
-        parts = list(text)
+        """Whether BPE keeps both tokens apart and whole. A first token only has to stay whole.
+
+        BPE builds the two side by side, always taking the best step of either, until both are whole or
+        their neighbouring parts make a better step.
+        """
+        before, piece = self.steps[pair >> 32] if pair >> 32 else _NOTHING, self.steps[pair & 0xFFFFFFFF]
+        if not before or not piece:
+            return False
+        lasts, firsts = before[1], piece[0]
+        i = j = 0
         while True:
-            best = min(((self.rank[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.rank),
-                       default=None)
-            if best is None:
-                return parts
-            i = best[1]
+            (last, left), (first, right) = lasts[i], firsts[j]
+            across = self.rank.get(last + first, math.inf) if last else math.inf
+            if across < left and across <= right:  # of equal steps, the leftmost comes first
+                return False
+            if left == right == math.inf:
+                return True
+            if left <= right:
+                i += 1
+            else:
+                j += 1
+
+    def _steps_of(self, piece: int) -> tuple[list, list] | None:
+        """The first and the last part of a piece while BPE builds it, each with the rank of the next step.
+
+        None for a piece whose text BPE encodes otherwise.
+        """
+        parts = list(self.names[piece])
+        firsts, lasts = [], []
+        while True:
+            rank, i = min(((self.rank[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
+                           if a + b in self.rank), default=(math.inf, 0))
+            firsts.append((parts[0], rank))
+            lasts.append((parts[-1], rank))
+            if rank == math.inf:
+                return (firsts, lasts) if len(parts) == 1 else None
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
 
-_UNITS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+_NOTHING = ([("", math.inf)], [("", math.inf)])
+_UNITS = re.compile(" +[^ \n]*|[^ \n]+|\n")
 
 
 @lru_cache(maxsize=1)
