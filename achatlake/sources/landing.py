@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from achatlake.schemas import LANDED
+from achatlake.session import work_folder
+from achatlake.sources.csv import EMPTY_MARKER, READ_OPTIONS
+
+# Fields read of a CSV record. The columns wanted must be among them.
+MAX_FIELDS = 50
 
 
 def table_path(root: str, name: str) -> str:
@@ -53,34 +58,49 @@ def store_collections(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "store_collections")
 
 
-def read_landed_csv(spark: SparkSession, path: str, columns: list[str],
-                    id_columns: tuple[str, ...] = ()) -> DataFrame:
+def read_landed_csv(spark: SparkSession, path: str, columns: list[str], id_columns: tuple[str, ...] = (),
+                    multiline: bool = True) -> DataFrame:
     """Read headed CSV landing files into bronze rows with their file order.
 
-    Each file is read whole (landing files are daily extracts), its lines
-    numbered with ``posexplode`` so that ``line_no`` is the record's line
-    after the header, and each line parsed as one CSV record with every
-    column as text (quotes doubled, spaces kept). ``source_file`` is the
-    file's name and ``ingested_at`` its modification time. Columns named in
-    ``id_columns`` are cast to long (null when not a whole number).
-    Records must not span lines.
+    Values are bound by each file's own header, whatever its order; a file without one of ``columns`` is
+    an error. All values stay text as written, except ``id_columns``, which become long (null when not a
+    whole number; ``7.0`` is 7). ``source_file`` is the file's name, ``line_no`` the record's place after
+    the header and ``ingested_at`` the file's modification time. The parsed records are stored once, as
+    headers and places are found from them.
+
+    With ``multiline``, quoted values may hold line breaks, and each file is read by one task. Pass False
+    for very large files without them, so that several tasks share a file.
     """
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    files = (spark.read.text(path, wholetext=True)
-             .select("value", F.col("_metadata.file_name").alias("source_file"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("ingested_at")))
-    lines = files.select("source_file", "ingested_at",
-                         F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n"))
-                         .alias("line_no", "line"))
-    records = lines.where(F.col("line_no") > 0).select(
-        F.from_csv("line", schema, {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-                                    "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0001",
-                                    "emptyValue": ""}).alias("r"),
-        "source_file", F.col("line_no").cast("long"), "ingested_at")
-    out = records.select("r.*", "source_file", "line_no", "ingested_at")
-    for c in id_columns:
-        out = out.withColumn(c, F.when(F.col(c).rlike(r"^-?[0-9]+(\.0+)?\z"), F.split_part(c, F.lit("."), F.lit(1)).try_cast("long")))
-    return out
+    fields = [f"_c{i}" for i in range(MAX_FIELDS)]
+    parsed = (spark.read.options(**READ_OPTIONS).option("header", "false").option("multiLine", str(multiline).lower())
+              .schema(", ".join(f"{f} string" for f in fields)).csv(path))
+    stored = f"{work_folder(spark, 'landed-csv')}/records"
+    parsed.select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("_file"),
+                  F.col("_metadata.file_block_start").alias("_block"),
+                  F.col("_metadata.file_name").alias("source_file"),
+                  F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("ingested_at"),
+                  F.monotonically_increasing_id().alias("_id")).write.parquet(stored)
+    records = spark.read.parquet(stored)
+
+    blocks = Window.partitionBy("_file").orderBy("_block")
+    places = (records.groupBy("_file", "_block")
+              .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"), F.min_by("fields", "_id").alias("_top"))
+              .select("_file", "_block", (F.sum("_n").over(blocks) - F.col("_n") - F.col("_first")).alias("_shift"),
+                      F.first("_top").over(blocks).alias("_header")))
+
+    def value(name: str) -> Column:
+        at = F.array_position("_header", F.lit(name)).cast("int")
+        text = F.when(at > 0, F.get("fields", at - 1)).otherwise(
+            F.raise_error(F.concat("source_file", F.lit(f" has no column {name}"))))
+        text = F.when(text == EMPTY_MARKER, "").otherwise(text)
+        if name in id_columns:
+            return F.when(text.rlike(r"^-?[0-9]+(\.0+)?\z"), F.split_part(text, F.lit("."), F.lit(1)).try_cast("long"))
+        return text
+
+    return (records.join(places, ["_file", "_block"])
+            .withColumn("line_no", F.col("_id") + F.col("_shift"))
+            .where("line_no > 0")
+            .select(*[value(name).alias(name) for name in columns], "source_file", "line_no", "ingested_at"))
 
 
 # Columns of the landed CSV files, in header order, and their id columns.

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import pytest
+
 from achatlake.schemas import CLIENTS
 from achatlake.sources.csv import read_csv, write_csv
 from achatlake.sources.documents import read_collection, write_collection
+from achatlake.sources.landing import read_landed_csv
 
 # Made-up customer rows with quotes, commas, spaces, accents, empty text,
 # nulls, a line break and a very long name.
@@ -45,3 +48,29 @@ def test_documents_write_explicit_nulls(spark, scratch):
     lines = [r.value for r in spark.read.text(f"{scratch}/c").collect()]
     assert lines == ['{"id_client":2,"nom":"  padded  ","email":" x@y.z ",'
                      '"date_inscription":"2023-02-03","pays":null}']
+
+
+@pytest.mark.parametrize("multiline", (True, False))
+def test_landed_csv_is_bound_by_header(spark, scratch, multiline):
+    """Made-up files: columns in either order, decimal ids, quoted line breaks, null and empty text."""
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8", newline="") as out:
+        out.write('id,nom\n1,"Ann"\n2.0,\n3,""\n')
+    with open(f"{scratch}/b.csv", "w", encoding="utf-8", newline="") as out:
+        out.write('nom,id\n"Bo ""B"", x",7.0\n NA ,x\n' + ('"two\nlines",9\n' if multiline else ""))
+    rows = read_landed_csv(spark, scratch, ["id", "nom"], ("id",), multiline).orderBy("source_file", "line_no")
+    assert [tuple(r)[:4] for r in rows.collect()] == [
+        (1, "Ann", "a.csv", 1), (2, None, "a.csv", 2), (3, "", "a.csv", 3),
+        (7, 'Bo "B", x', "b.csv", 1), (None, " NA ", "b.csv", 2)] + [(9, "two\nlines", "b.csv", 3)] * multiline
+
+
+def test_large_landed_csv_is_read_by_several_tasks(spark, scratch):
+    lines = [f"{i},name {i}" for i in range(1, 20001)]
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8") as out:
+        out.write("\n".join(["id,nom", *lines]) + "\n")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows = read_landed_csv(spark, scratch, ["id", "nom"], ("id",), multiline=False)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert rows.count() == 20000 and rows.where("id <> line_no").count() == 0
