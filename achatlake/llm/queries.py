@@ -12,8 +12,8 @@ from achatlake.llm import chat, mixing, pieces, quality, secret_scan, sharding,
 N_SHARDS = 40
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/{name}.parquet")
 
 
 def tokenizer_model() -> str:
@@ -21,9 +21,9 @@ def tokenizer_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
+def curriculum_mix(spark: SparkSession, root: str) -> DataFrame:
     """How often and when training takes each document, in training order."""
-    return mixing.training_plan(_table(spark, folder, "documents")).orderBy("turn", "doc_id")
+    return mixing.training_plan(_table(spark, root, "documents")).orderBy("turn", "doc_id")
 
 
 def chat_windows(conversations: DataFrame) -> DataFrame:
@@ -31,43 +31,43 @@ def chat_windows(conversations: DataFrame) -> DataFrame:
     return chat.conversation_digests(conversations)
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document."""
-    return secret_scan.secret_digests(_table(spark, folder, "documents"))
+    return secret_scan.secret_digests(_table(spark, root, "documents"))
 
 
-def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
+def stratified_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard and slot of every document; row counts of shards are equal or one apart."""
-    return (sharding.interleaved_shards(_table(spark, folder, "documents"), N_SHARDS)
+    return (sharding.interleaved_shards(_table(spark, root, "documents"), N_SHARDS)
             .withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
             .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "source"))
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    return quality.quality_measures(_table(spark, folder, "documents"))
+    return quality.quality_measures(_table(spark, root, "documents"))
 
 
-def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
-    return vectors.vector_groups(_table(spark, folder, "embeddings"))
+    return vectors.vector_groups(_table(spark, root, "embeddings"))
 
 
-def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return simhash.fingerprint_groups(_table(spark, folder, "documents"))
+    return simhash.fingerprint_groups(_table(spark, root, "documents"))
 
 
-def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+def archived_captures(spark: SparkSession, root: str) -> DataFrame:
     """Every page after a round trip through an indexed web archive."""
-    return warc.archived_pages(_table(spark, folder, "pages"))
+    return warc.archived_pages(_table(spark, root, "pages"))
 
 
-def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
-    return pieces.token_digests(_table(spark, folder, "documents"), tokenizer_model())
+    return pieces.token_digests(_table(spark, root, "documents"), tokenizer_model())
 
 
-def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document."""
-    return toxicity.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return toxicity.toxicity_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))
