@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from achatlake.llm.staging import bucket_count, running_totals, stored
+from achatlake.llm.staging import ROW_KEY, bucket_count, running_totals, stored, with_row_keys
 from achatlake.llm.words import word_count
 
 # A schedule is a list of (time, weight) knots over training time 0 to 1, joined by straight lines.
@@ -24,7 +24,7 @@ SCHEDULES: tuple[Schedule, ...] = (
 
 
 def training_plan(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, share: float = 1.5,
-                  most_passes: float = 2.0, seed: int = 17) -> DataFrame:
+                  most_passes: float = 2.0, seed: int = 17, keep: Sequence[str] = ()) -> DataFrame:
     """When, and how often, training takes each document.
 
     Columns: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` (words to take from
@@ -37,13 +37,16 @@ def training_plan(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, sh
     words. Documents are never cut, so a source misses its target by half a document at most.
 
     Null texts and texts without words have size 0 and take nothing. Rows without a source form a source
-    of their own. Repeated rows count each. Other columns are ignored.
+    of their own. Repeated rows count each. Of the other columns, the plan has those named in ``keep``.
     """
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    sizes = stored(sizes.withColumn("key", F.xxhash64(F.lit(seed), "doc_id", "source", "size")), "mixing")
+    # Rows without an id queue by their text, or all of one size would stand together. Hashes pass over nulls.
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *keep,
+                        F.when(F.col("doc_id").isNull(), F.col("text")).alias("unnamed"))
+    sizes = stored(sizes.withColumn("key", F.xxhash64(F.lit(seed), "doc_id", "source", "size", "unnamed"))
+                   .drop("unnamed"), "mixing")
     buckets = bucket_count(sizes.count())
     queued = running_totals(sizes.withColumn("bucket", F.pmod("key", F.lit(buckets))), ["source"], "bucket",
-                            ["key", "doc_id", "size"], "size")
+                            ["key", "doc_id", "size", *keep], "size")
     targets = source_targets(sizes, schedules, share, most_passes)
     planned = queued.join(targets, F.col("source").eqNullSafe(F.col("of_source")), "left")
     middle = lambda k: k * F.col("total") + F.col("before") + F.col("size") / 2
@@ -54,21 +57,31 @@ def training_plan(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, sh
             .withColumn("positions", positions)
             .select("doc_id", "source", "size", F.col("total").alias("source_size"), "target",
                     (F.col("size") * F.size("positions")).alias("taken"), "positions",
-                    F.coalesce(F.get("positions", F.lit(0)), late).alias("turn")))
+                    F.coalesce(F.get("positions", F.lit(0)), late).alias("turn"), *keep))
 
 
-def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def in_training_order(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents as training reads them: each as often as planned, range-sorted by position.
 
-    Keeps the columns of ``docs``, whose ids must be unique.
+    Keeps the columns of ``docs``. Both tables have the column ``key``, which must tell all rows apart;
+    :func:`mixed_documents` does without such a column.
     """
-    uses = plan.select(F.col("doc_id").alias("_doc_id"), F.explode("positions").alias("_position"))
-    return (docs.join(uses, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
+    uses = plan.select(F.col(key).alias("_key"), F.explode("positions").alias("_position"))
+    return (docs.join(uses, F.col(key).eqNullSafe(F.col("_key")))
             .repartitionByRange("_position")
-            .sortWithinPartitions("_position", "_doc_id")
+            .sortWithinPartitions("_position", "_key")
             .select(*(docs[c] for c in docs.columns)))
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """Plan the training on ``docs`` and return them in its order, each row as often as planned.
+
+    Repeated rows and rows without a doc_id are planned and returned one by one.
+    """
+    rows = with_row_keys(docs, "mixing-documents")
+    return in_training_order(rows, training_plan(rows, keep=[ROW_KEY]), ROW_KEY).drop(ROW_KEY)
+
+
 def source_targets(sizes: DataFrame, schedules: Sequence[Schedule], share: float, most_passes: float) -> DataFrame:
     """Words to take from each source, and its schedule's pieces. One row for each source.
 

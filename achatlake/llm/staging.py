@@ -28,6 +28,18 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+# Column that tells rows apart whose other columns may be null or repeated.
+ROW_KEY = "_row_key"
+
+
+def with_row_keys(rows: DataFrame, purpose: str) -> DataFrame:
+    """A stored copy of ``rows`` with a number in ``ROW_KEY`` that no other row has.
+
+    The numbers are written with the rows, so every later read finds the same ones.
+    """
+    return stored(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), purpose)
+
+
 def bucket_count(n_rows: int) -> int:
     """As many buckets as rows in each, so neither rows nor buckets of a key outgrow a task."""
     return max(1, math.isqrt(n_rows))

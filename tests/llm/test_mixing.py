@@ -1,8 +1,9 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from achatlake.llm.mixing import in_training_order, training_plan
 from achatlake.llm.sharding import interleaved_shards
 
@@ -76,6 +77,21 @@ def test_training_order_repeats_documents_with_all_columns(make_docs):
     assert counts == {k: v for k, v in uses.items() if v}
 
 
+def test_mix_counts_repeated_rows_and_rows_without_id_one_by_one(spark, make_docs):
+    rows = ([(7, "same words here", "a")] * 30 + [(None, f"text {i}", "a") for i in range(30)]
+            + [(i, f"own {i}", "b") for i in range(100, 130)])
+    docs = make_docs(rows)
+    planned = Counter()
+    for r in training_plan(docs).collect():
+        planned[r.doc_id] += len(r.positions)
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns
+    got = mixed.collect()
+    assert Counter(r.doc_id for r in got) == +planned
+    copies = Counter(rows)
+    assert all(n <= 2 * copies[row] for row, n in Counter(map(tuple, got)).items())
+
+
 def check_shards(docs, n_shards):
     rows = interleaved_shards(docs, n_shards).collect()
     assert len(rows) == docs.count()
