@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from achatlake.llm.components import connected_components
-from achatlake.llm.staging import send_package, stored
+from achatlake.llm.staging import ROW_KEY, send_package, stored, with_row_keys
 
 HASH_SEED = 42
 BITS = 64
@@ -54,16 +54,21 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
     """
     send_package(docs)
     marked = stored(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    heads = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = stored(connected_components(close_fingerprints(heads.select("fingerprint"), max_bits)), "fingerprints")
-    members = (heads.join(roots, F.col("fingerprint") == F.col("node"), "left")
-               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    members = stored(members, "fingerprints")
-    groups = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    members = _group_members(marked, F.col("doc_id"), max_bits)
+    groups = members.groupBy("root").agg(F.min("first").alias("component_id"))
     named = members.join(groups, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def _group_members(marked: DataFrame, value: Column, max_bits: int) -> DataFrame:
+    """Each ``fingerprint`` with the smallest ``value`` of its rows as ``first``, and its group's ``root``."""
+    heads = marked.groupBy("fingerprint").agg(F.min(value).alias("first"))
+    roots = stored(connected_components(close_fingerprints(heads.select("fingerprint"), max_bits)), "fingerprints")
+    members = (heads.join(roots, F.col("fingerprint") == F.col("node"), "left")
+               .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    return stored(members, "fingerprints")
+
+
 def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` that join all fingerprints within ``max_bits`` of each other, if not pair by pair.
 
@@ -99,10 +104,18 @@ def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """One document of each group, the one with the smallest doc_id, with all its columns."""
-    kept = (near_duplicate_groups(docs, shingle, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """One row of each group, the one with the smallest doc_id, with all its columns.
+
+    Of rows that share this doc_id one stays, and so does one row of a group in which none has a doc_id.
+    """
+    send_package(docs)
+    rows = with_row_keys(docs, "near-duplicates")
+    marked = stored(rows.select("doc_id", ROW_KEY, fingerprints(F.col("text"), shingle).alias("fingerprint")),
+                    "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    kept = (_group_members(marked, place, max_bits).groupBy("root").agg(F.min("first").alias("first"))
+            .select(F.col("first")[ROW_KEY].alias("_kept")))
+    return rows.join(kept, F.col(ROW_KEY) == F.col("_kept"), "left_semi").drop(ROW_KEY)
 
 
 def fingerprint_groups(docs: DataFrame) -> DataFrame:

@@ -72,6 +72,14 @@ def test_one_document_of_each_group_stays(make_docs):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
 
 
+def test_one_row_stays_of_repeated_rows_and_of_rows_without_id(make_docs):
+    docs = make_docs([(2, "a b c d"), (2, "a b c d"), (2, "A b c d"), (None, "a b c d"), (None, "no id at all"),
+                      (None, "no id at all"), (None, "another text without one"), (3, "other text here")])
+    kept = [(r.doc_id, r.text.lower()) for r in without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == [(2, "a b c d"), (3, "other text here"), (None, "another text without one"),
+                                     (None, "no id at all")]
+
+
 def test_every_close_pair_of_fingerprints_is_connected(spark):
     rng = random.Random(8)
     signed = lambda v: v - (1 << 64) if v >> 63 else v
