@@ -19,10 +19,10 @@ from urllib.parse import urlsplit
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from achatlake.llm.staging import send_package, stored
+from achatlake.llm.staging import ROW_KEY, send_package, stored, with_row_keys
 from achatlake.session import work_folder
 
 # Payloads of at least this many bytes are stored once; later captures refer to the first.
@@ -66,27 +66,32 @@ def read_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:int(fields["Content-Length"])]
 
 
-def write_archive(pages: DataFrame, folder: str) -> DataFrame:
+def write_archive(pages: DataFrame, folder: str, key: str = "page_id") -> DataFrame:
     """Write every page (columns ``page_id``, ``url``, ``html``) as a record under ``folder``, then the index.
 
-    Among payloads that are equal and long enough, the one with the smallest page_id is stored; the
-    others are ``revisit`` records that refer to it. Files carry unique names and the index lists only those
+    Among payloads that are equal and long enough, the one with the smallest page_id is stored, nulls last;
+    the others are ``revisit`` records that refer to it. Files carry unique names and the index lists only those
     of finished tasks, so a task that runs twice leaves an unused file and no wrong entry.
 
-    Returns the index files, one row each: ``part`` (number), ``first`` (key), ``path``, ``directory``.
-    Null html is an empty payload, null URLs have an empty key, and other columns are ignored. Page ids
-    must be unique and not null.
+    Returns the index files, one row each: ``first_key`` and ``first_name`` of their first line, and ``name``.
+    Null html is an empty payload, null URLs have an empty key, and other columns are ignored. Records are
+    named by the column ``key``, which must tell pages with the same URL apart; null is a name like others.
     """
     send_package(pages)
     whole = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    named = pages.select("page_id", "url", whole.alias("payload"), F.sha2(whole, 256).alias("digest"))
+    named = pages.select(_record_name(key).alias("name"), "page_id", "url", whole.alias("payload"),
+                         F.sha2(whole, 256).alias("digest"))
+    place = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "name")
     firsts = (named.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES)
-              .groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
+              .groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
+    # Ids travel as text: pandas would turn a column of numbers with a null into floats.
     records = (named.join(firsts, "digest", "left")
-               .select("page_id", "url", "digest", F.octet_length("payload").alias("n_bytes"),
-                       F.expr("if(first_id <> page_id, string(first_id), null)").alias("refers_to"),
-                       F.expr("if(first_id <> page_id, null, payload)").alias("payload")))
+               .select("name", F.col("page_id").cast("string").alias("page_id"), "url", "digest",
+                       F.octet_length("payload").alias("n_bytes"),
+                       F.expr("if(first.name <> name, first.name, null)").alias("refers_to"),
+                       F.expr("if(first.name <> name, string(first.page_id), null)").alias("refers_to_page"),
+                       F.expr("if(first.name <> name, null, payload)").alias("payload")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -98,17 +103,17 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
                 if out is None or at >= FILE_BYTES:
                     if out:
                         out.close()
-                    name, at = f"{uuid.uuid4().hex}.warc.gz", 0
-                    out = store.open_output_stream(posixpath.join(base, name), compression=None)
+                    file, at = f"{uuid.uuid4().hex}.warc.gz", 0
+                    out = store.open_output_stream(posixpath.join(base, file), compression=None)
                 record = warc_record(_fields(page), page.payload or b"")
                 out.write(record)
-                lines.append((url_key(page.url), page.page_id, name, at, len(record)))
+                lines.append((url_key(page.url), page.name, file, at, len(record)))
                 at += len(record)
-            yield pd.DataFrame(lines, columns=["key", "page_id", "file", "start", "length"])
+            yield pd.DataFrame(lines, columns=["key", "name", "file", "start", "length"])
         if out:
             out.close()
 
-    captures = stored(records.mapInPandas(write, "key string, page_id long, file string, start long, length long"),
+    captures = stored(records.mapInPandas(write, "key string, name string, file string, start long, length long"),
                       "captures")
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,35 +140,45 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
             with store.open_output_stream(posixpath.join(base, f"{name}.dir"), compression=None) as small:
                 small.write(json.dumps(directory).encode())
-            first_key, first_id = directory[0][0]
-            yield pd.DataFrame({"first_key": [first_key], "first_id": [first_id], "name": [name]})
+            first_key, first_name = directory[0][0]
+            yield pd.DataFrame({"first_key": [first_key], "first_name": [first_name], "name": [name]})
 
-    return stored(captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-                  .mapInPandas(index, "first_key string, first_id long, name string"), "capture-index")
+    return stored(captures.repartitionByRange("key", "name").sortWithinPartitions("key", "name")
+                  .mapInPandas(index, "first_key string, first_name string, name string"), "capture-index")
+
+
+def _record_name(key: str) -> Column:
+    """The values of a column as names of records; null is the empty name."""
+    return F.coalesce(F.col(key).cast("string"), F.lit(""))
 
 
 def _fields(page) -> dict[str, object]:
     """Header fields of a page's record. The URL keeps no line breaks, which would end its field."""
     revisit = page.refers_to is not None
-    fields = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<urn:page:{page.page_id}>",
+    fields = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<urn:page:{page.name}>",
               "WARC-Date": DATE, "WARC-Target-URI": " ".join((page.url or "").split()),
               "WARC-Payload-Digest": f"sha256:{page.digest}", "Content-Type": "text/html; charset=utf-8"}
+    if page.page_id is not None:
+        fields["X-Page-ID"] = page.page_id
     if revisit:
         fields |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                    "WARC-Refers-To": f"<urn:page:{page.refers_to}>", "X-Payload-Length": page.n_bytes}
+        if page.refers_to_page is not None:
+            fields["X-Refers-To-Page-ID"] = page.refers_to_page
     return fields
 
 
-def read_captures(wanted: DataFrame, folder: str, index: DataFrame) -> DataFrame:
-    """Look up captures by ``page_id`` and ``url`` and read their records.
+def read_captures(wanted: DataFrame, folder: str, index: DataFrame, key: str = "page_id") -> DataFrame:
+    """Look up captures by ``url`` and the column ``key`` that named them, and read their records.
 
     ``index`` is what :func:`write_archive` returned: a row for each index file, hence short. Returns
     ``page_id``, ``record_type``, ``payload_digest``, ``payload_bytes``, ``refers_to`` and ``payload`` (null for
-    revisits). Digest and size are taken from the payload read, or from the header of a revisit. Pages that
+    revisits). A page without an id comes back without one, and ``refers_to`` is null if the page that a
+    revisit refers to has none. Digest and size are taken from the payload read, or from the header of a revisit. Pages that
     the archive lacks are left out. Requests are sorted like the index, so that a block is read about once.
     """
     send_package(wanted)
-    files = sorted((r["first_key"], r["first_id"], r["name"]) for r in index.collect())
+    files = sorted((r["first_key"], r["first_name"], r["name"]) for r in index.collect())
     starts = [f[:2] for f in files]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,46 +194,49 @@ def read_captures(wanted: DataFrame, folder: str, index: DataFrame) -> DataFrame
         part = block = -1
         for batch in batches:
             places = []
-            for key, page_id in zip(batch["key"], batch["page_id"].tolist()):
-                at = bisect_right(starts, (key, page_id)) - 1
+            for line in zip(batch["key"], batch["name"]):
+                at = bisect_right(starts, line) - 1
                 if at < 0:
                     continue
                 if at != part:
                     part, block = at, -1
                     with store.open_input_stream(posixpath.join(base, f"{files[at][2]}.dir"), compression=None) as small:
                         directory = json.loads(small.read())
-                nth = bisect_right(directory, [key, page_id], key=lambda d: d[0]) - 1
+                nth = bisect_right(directory, list(line), key=lambda d: d[0]) - 1
                 if nth != block:
                     block = nth
                     lines = {tuple(x[:2]): x[2:] for x in json.loads(zlib.decompress(
                         fetch(f"{files[at][2]}.idx", *directory[nth][1:])))}
-                if (key, page_id) in lines:
-                    places.append((*lines[key, page_id], page_id))
-            yield pd.DataFrame([_capture(page_id, *read_record(fetch(name, start, length)))
-                                for name, start, length, page_id in sorted(places)], columns=columns)
+                if line in lines:
+                    places.append(lines[line])
+            yield pd.DataFrame([_capture(*read_record(fetch(*place))) for place in sorted(places)], columns=columns)
 
     @F.pandas_udf("string")
     def keys(urls: pd.Series) -> pd.Series:
         return urls.map(url_key, na_action=None)
 
     columns = ["page_id", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"]
-    requests = stored(wanted.select(keys("url").alias("key"), "page_id"), "capture-requests")
-    return (requests.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-            .mapInPandas(read, "page_id long, record_type string, payload_digest string, payload_bytes long, "
+    requests = stored(wanted.select(keys("url").alias("key"), _record_name(key).alias("name")), "capture-requests")
+    return (requests.repartitionByRange("key", "name").sortWithinPartitions("key", "name")
+            .mapInPandas(read, "page_id string, record_type string, payload_digest string, payload_bytes long, "
                                "refers_to string, payload binary")
-            .withColumn("refers_to", F.col("refers_to").cast("long")))
+            .withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")}))
 
 
-def _capture(page_id: int, fields: dict[str, str], payload: bytes) -> tuple:
+def _capture(fields: dict[str, str], payload: bytes) -> tuple:
+    page_id = fields.get("X-Page-ID")
     if fields["WARC-Type"] == "revisit":
-        refers_to = fields["WARC-Refers-To"].rpartition(":")[2].rstrip(">")
         return (page_id, "revisit", fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-                int(fields["X-Payload-Length"]), refers_to, None)
+                int(fields["X-Payload-Length"]), fields.get("X-Refers-To-Page-ID"), None)
     return page_id, "response", hashlib.sha256(payload).hexdigest(), len(payload), None, payload
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
-    """Archive all pages in a new folder, then read each back through the index."""
+    """Archive all pages in a new folder, then read each back through the index.
+
+    Repeated pages and pages without an id come back one by one.
+    """
     folder = work_folder(pages.sparkSession, "warc")
-    index = write_archive(pages, folder)
-    return read_captures(pages, folder, index).drop("payload")
+    rows = with_row_keys(pages.select("page_id", "url", "html"), "pages")
+    index = write_archive(rows, folder, ROW_KEY)
+    return read_captures(rows, folder, index, ROW_KEY).drop("payload")

@@ -36,6 +36,22 @@ def test_odd_pages_and_single_lookups(spark, scratch):
     assert archived_pages(pages.limit(0)).count() == 0
 
 
+def test_pages_without_id_and_repeated_pages(spark, scratch):
+    large, text = 2 ** 60 + 1, "x" * 100
+    rows = [(None, None, "first"), (None, None, "first"), (large, "http://a.b/", text), (None, "http://a.b/", text),
+            (None, "http://a.b/", text), (5, "http://c.d/", "short"), (5, "http://c.d/", "short"),
+            (None, "http://e.f/", "y" * 100), (None, "http://e.f/", "y" * 100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = [(r.page_id, r.record_type, r.payload_bytes, r.refers_to) for r in archived_pages(pages).collect()]
+    assert sorted(got, key=str) == sorted([
+        (None, "response", 5, None), (None, "response", 5, None), (large, "response", 100, None),
+        (None, "revisit", 100, large), (None, "revisit", 100, large), (5, "response", 5, None), (5, "response", 5, None),
+        (None, "response", 100, None), (None, "revisit", 100, None)], key=str)
+    few = pages.where("html = 'short' or url = 'http://a.b/'").distinct()
+    found = read_captures(few, scratch, write_archive(few, scratch)).collect()
+    assert sorted((str(r.page_id), r.refers_to) for r in found) == [(str(large), None), ("5", None), ("None", large)]
+
+
 def test_url_keys():
     assert url_key("https://www.Example.com:443/a?b=1#c") == "com,example,www)/a?b=1"
     assert url_key("http://example.com:8080") == "com,example:8080)/"
