@@ -21,6 +21,8 @@ MOST_EXAMPLES = 12_000
 STEM, LONGEST, LEAST_RATIO = 4, 12, 8
 # Terms from this length on are also found with one letter changed, missing or added.
 FUZZY_LENGTH = 5
+# Longer words, such as addresses and encoded data, hardly come again.
+LONGEST_REMEMBERED = 40
 # Words on either side that tell a quotation from abuse.
 WINDOW = 6
 REPORTING = frozenset("said says wrote writes called calls quoted quote quotes word words term insult insults slur".split())
@@ -100,23 +102,40 @@ class TermAutomaton:
 class TermCounter:
     """Counts a text's terms: plain, misspelled, and those that are quoted or reported.
 
+    A term starts a run of letters, which may follow an apostrophe, a hyphen or the like inside a word.
     Few words get past their first letters, and what is known of those is remembered.
     """
 
     def __init__(self, terms: Iterable[str]):
+        terms = list(terms)
         self.automaton = TermAutomaton(terms)
-        self.beginnings = Memory(lambda start: not start[0].isalnum() or self.automaton.can_start(_EDGES.sub("", start)))
-        self.words = Memory(lambda word: self.automaton.edits(_EDGES.sub("", word)))
+        self.reach = max(map(len, terms), default=0) + 1  # letters that a term can take up with one added
+        self.beginnings = Memory(self.automaton.can_start)
+        self.words = Memory(self._terms_in, worth=lambda word: len(word) <= LONGEST_REMEMBERED)
 
     def count(self, text: str | None) -> tuple[int, int, int]:
         words = (text or "").lower().split()
         beginnings, known = self.beginnings, self.words
         counts = [0, 0, 0]
-        for i, edits in [(i, known[w]) for i, w in enumerate(words) if beginnings[w[:STEM]]]:
-            if edits is not None:
-                counts[2 if self._is_quoted(words, i) else edits] += 1
+        for i, found in [(i, known[w]) for i, w in enumerate(words) if not w.isalpha() or beginnings[w[:STEM]]]:
+            if found:
+                quoted = self._is_quoted(words, i)
+                for edits in found:
+                    counts[2 if quoted else edits] += 1
         return tuple(counts)
 
+    def _terms_in(self, word: str) -> tuple[int, ...]:
+        """The edits of each term in a word. A term that goes on past its run of letters takes up the next run."""
+        word = _EDGES.sub("", word)
+        found, taken = [], False
+        for run in _RUNS.finditer(word):
+            rest = word[run.start():run.start() + self.reach]
+            edits = self.automaton.edits(rest) if not taken and self.beginnings[rest[:STEM]] else None
+            taken = edits is not None and self.automaton.edits(run[0]) is None
+            if edits is not None:
+                found.append(edits)
+        return tuple(found)
+
     @staticmethod
     def _is_quoted(words: list[str], at: int) -> bool:
         before, after = words[max(0, at - WINDOW):at], words[at + 1:at + 1 + WINDOW]
@@ -126,6 +145,7 @@ class TermCounter:
 
 
 _EDGES = re.compile(r"^\W+|\W+$")
+_RUNS = re.compile(r"[^\W\d_]+|[\d_]+")
 
 
 @dataclass(frozen=True)

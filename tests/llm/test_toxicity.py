@@ -32,6 +32,14 @@ def test_quotations_are_told_from_abuse():
     assert counter.count(None) == counter.count("") == counter.count("a fine day") == (0, 0, 0)
 
 
+def test_terms_after_marks_inside_a_word_count():
+    counter = TermCounter(["nitwit"])  # a made-up list of one mild term
+    assert counter.count("l'nitwit you/nitwit half-nitwyt 100nitwits") == (3, 1, 0)
+    assert counter.count("nitwit/nitwit") == (2, 0, 0)
+    assert counter.count("n-itwit nit-wit") == (0, 2, 0)
+    assert counter.count("a.b/c-d'e " * 3 + "x." * 50_000) == (0, 0, 0)
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
