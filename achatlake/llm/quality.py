@@ -10,6 +10,8 @@ from achatlake.llm.words import BLANKS, count_of, word_list
 # Characters that prose rarely uses, and the most of them that a line may have, per character.
 MARKS = "!?#*$%&|<>~^=+_{}[]\\"
 MOST_MARKS = 0.1
+# A single ? or ! that ends a sentence is no such mark. A blank may stand before it, as in French.
+SENTENCE_END = r"""(?<=[\p{L}\p{M}\p{N}"'”’»)\]][ \u00a0\u202f]?)[?!](?![?!])(?=["'”’»)\]]*([\s\u00a0\u202f]|$))"""
 # Characters that stand between menu entries, and the most of them that a line may have, per word.
 SEPARATORS = "|»›•·→"
 MOST_SEPARATORS = 0.25
@@ -17,6 +19,8 @@ BOILERPLATE = (
     r"(?i)\b(all rights reserved|licensed under the|released under the|copyright (\(c\)|©)|privacy policy|"
     r"terms of (use|service)|cookie (policy|settings)|accept (all )?cookies|enable javascript|"
     r"subscribe to our|sign up for our|skip to (main )?content|click here to)\b")
+# Lines of which these phrases are at least this part are boilerplate; longer ones only mention them.
+LEAST_BOILERPLATE = 0.2
 # Without any of these, no line has too many marks or separators.
 _ANY_MARK = r"[!?#*$%&|<>~^=+_{}\[\]\\»›•·→]"
 # Documents keep at least this part of their characters.
@@ -32,9 +36,12 @@ _PLACE_BITS = 30
 def is_bad_line(line: Column) -> Column:
     """Whether a line is a menu, mostly punctuation, or boilerplate."""
     words = count_of(line, " ") + 1
-    return ((count_of(line, MARKS) > MOST_MARKS * F.length(line))
+    marks, most = count_of(line, MARKS), MOST_MARKS * F.length(line)
+    phrases = F.length(line) - F.length(F.regexp_replace(line, BOILERPLATE, ""))
+    # The cheap tests stand first; few lines get to the second ones.
+    return (((marks > most) & (marks - F.regexp_count(line, F.lit(SENTENCE_END)) > most))
             | (count_of(line, SEPARATORS) > MOST_SEPARATORS * words)
-            | line.rlike(BOILERPLATE))
+            | (line.rlike(BOILERPLATE) & (phrases >= LEAST_BOILERPLATE * F.length(line))))
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:

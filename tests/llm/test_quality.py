@@ -49,3 +49,12 @@ def test_bad_lines_go_and_good_documents_stay(make_docs):
     kept = clean_documents(docs).collect()
     assert [(r.doc_id, r.text) for r in kept] == [(1, "\n".join(prose))]
     assert clean_documents(docs).columns == docs.columns
+
+
+def test_short_questions_and_mentioned_phrases_stay(make_docs):
+    prose = " ".join(f"word{i}" for i in range(80))
+    article = f"{prose} The court then read the privacy policy aloud."
+    talk = "\n".join([prose, "Why not?", "Stop!", "Quoi ?", '"Who?"'])
+    noise = "\n".join([prose, "Why???", "? ? ?", "Privacy policy", "a=?b"])
+    kept = clean_documents(make_docs([(1, article), (2, talk), (3, noise)])).collect()
+    assert {r.doc_id: r.text for r in kept} == {1: article, 2: talk, 3: prose}
