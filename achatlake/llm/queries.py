@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from achatlake.llm import chat, mixing, pieces, quality, secret_scan, sharding, simhash, toxicity, vectors, warc
+from achatlake.llm import (chat, mixing, pieces, quality, secret_scan, sharding, simhash, token_files, toxicity, vectors,
+                           warc)
+from achatlake.session import work_folder
 
 N_SHARDS = 40
+# The id that ends each document in token files.
+END_ID = 2
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +75,10 @@ def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.toxicity_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document in packed files of token ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.stored_token_digests(_table(spark, root, "documents"), work_folder(spark, "token-files"),
+                                            tokenizer, END_ID)
