@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from achatlake.llm import (chat, mixing, pieces, quality, secret_scan, sharding, simhash, token_files, toxicity, vectors,
-                           warc)
+from achatlake.llm import (chat, hard_negatives, mixing, pieces, quality, secret_scan, sharding, simhash, token_files,
+                           toxicity, turn_repair, vectors, warc)
 from achatlake.session import work_folder
 
 N_SHARDS = 40
@@ -82,3 +82,13 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.stored_token_digests(_table(spark, root, "documents"), work_folder(spark, "token-files"),
                                             tokenizer, END_ID)
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, also of those without turns."""
+    return turn_repair.repair_digests(turns, conversations)
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth embedding."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
