@@ -11,11 +11,12 @@ import os
 import posixpath
 import struct
 import uuid
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles, TaskContext
@@ -29,8 +30,15 @@ from achatlake.llm.staging import running_totals, send_package, stored
 BLOCK_IDS = 1 << 16
 # Packed bytes that one task reads back.
 TASK_BYTES = 16 << 20
+# Texts encoded together.
+TEXTS = 100
 # Words whose ids a task remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
+# Marks that a tokenizer splits off the end of a word.
+PUNCTUATION = b".,;:!?"
+# UTF-8 bytes of the letters from A to ÿ.
+_LETTER_BYTES = b"".join(sorted({bytes([b]) for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº"
+                                 for b in c.encode()}))
 # Number of documents, then ids, at the start of a block.
 _HEAD = struct.Struct("<QQ")
 _INDEX = "part long, nth long, file string, offset long, n_bytes long, n_docs long, n_ids long"
@@ -70,35 +78,61 @@ def unpack(packed: bytes, bits: int, n: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Ids of texts by a tokenizer that drops white space and so never joins two words.
+    """Ids of texts by a byte-level tokenizer that drops white space and so never joins two words.
 
     A word's ids are then the same wherever it stands, and are worked out once for as long as a task
-    remembers them.
+    remembers them. Most words are letters of Western Europe with closing punctuation. The tokenizer takes
+    these apart and puts letters in lower case, so the letters can go straight to its model, spelled as it
+    spells them.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
-        both = self._ids(["a a", "a", " a\n"])
-        if both[0] != both[1] * 2 or both[2] != both[1]:
-            raise ValueError("needs a tokenizer that drops white space")
+        self.older: dict[bytes, bytes] = {}
+        self.spelling = {ord(c): "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
+                         for c in map(chr, range(0x100)) if c.isalpha()}
+        if self._ids(["a a", " a\n", "AbÉß,;"]) != [self._ids(["a"])[0] * 2, self._ids(["a"])[0],
+                                                   self._letters("abéß") + self._ids([",;"])[0]]:
+            raise ValueError("needs a tokenizer that drops white space and case, and splits off punctuation")
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
-    def encode(self, texts: list[str], end: bytes) -> list[bytes]:
-        """The ids of each text and ``end``, as packed little-endian 32-bit integers."""
+    def _letters(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))]).tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of words. When there are too many, those not met since the last time go."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        found = []
-        for text in texts:
-            words = text.encode().split()  # for bytes, at ASCII white space only
-            new = list(set(words).difference(self.known))
-            if new:
-                self.known.update(zip(new, self._ids([w.decode() for w in new])))
-            found.append(b"".join((*map(self.known.__getitem__, words), end)))
-        return found
+            self.known, self.older = {}, self.known
+        known, older, others = self.known, self.older, []
+        for word in words.difference(known):
+            ids = older.get(word)
+            if ids is None:
+                start = word.rstrip(PUNCTUATION)
+                letters = "" if start.translate(None, _LETTER_BYTES) else start.decode()
+                if not letters.isalpha():
+                    others.append(word)
+                    continue
+                plain = letters.lower()
+                name = plain.encode()
+                ids = known.get(name) or older.get(name) or self._letters(plain)
+                known[name] = ids
+                marks = word[len(start):]
+                if marks:
+                    if marks not in known:
+                        known[marks] = self._ids([marks.decode()])[0]
+                    ids += known[marks]
+            known[word] = ids
+        known.update(zip(others, self._ids([w.decode() for w in others])))
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text as packed little-endian 32-bit integers."""
+        split = [t.encode().split() for t in texts]  # for bytes, at ASCII white space only
+        self._learn(set(chain.from_iterable(split)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -107,60 +141,52 @@ def _encoder(name: str) -> WordEncoder:
     return WordEncoder(SparkFiles.get(name))
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` of each text, followed by ``end_id``, as packed little-endian 32-bit integers.
-
-    ``tokenizer`` is the path of a tokenizer file on the driver; executors get a copy. Null texts are
-    empty: only the end id. Repeated rows are encoded each, and other columns are ignored.
-    """
-    send_package(docs)
-    docs.sparkSession.sparkContext.addFile(tokenizer)
-    name, end = os.path.basename(tokenizer), struct.pack("<I", end_id)
-
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(_encoder(name).encode([t or "" for t in texts], end), dtype=object)
+def vocabulary_size(tokenizer: str, end_id: int) -> int:
+    """One more than the largest id of a tokenizer file or the end id."""
+    return max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
 
-    return docs.select("doc_id", encode("text").alias("ids"))
 
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
+    """Write the token ids of all documents under ``folder``, in ascending order of the long ``doc_id``.
 
-def write_token_files(tokens: DataFrame, folder: str, vocabulary: int) -> DataFrame:
-    """Write ``ids`` (packed 32-bit integers) under ``folder`` in ascending order of the long ``doc_id``.
-
-    Rows without a doc_id come last; rows with the same one stay side by side, in any order that does not
-    change between reads. Files carry unique names and the index lists only those of finished tasks, so a
-    task that runs twice leaves an unused file and no wrong entry. An empty table gives an empty index.
+    ``tokenizer`` is the path of a tokenizer file on the driver; executors get a copy. ``end_id`` follows each
+    document, and is all that null and empty texts have. Rows without a doc_id come last, and rows with the same
+    one are in order of a hash of their texts. Files carry unique names and the index lists only those of
+    finished tasks, so a task that runs twice leaves an unused file and no wrong entry. An empty table gives an
+    empty index, and other columns are ignored.
 
     Returns the index, a stored table with a row for each block: ``file``, ``offset`` and ``n_bytes``,
     ``n_docs``, ``n_ids``, and ``start``, the number of ids in all blocks before it.
     """
-    send_package(tokens)
-    bits = bits_for(vocabulary)
-    # Stored first, as the range sort reads its input twice. The key splits rows that share a doc_id.
-    rows = stored(tokens.select("doc_id", "ids", F.monotonically_increasing_id().alias("key")), "token-ids")
+    send_package(docs)
+    docs.sparkSession.sparkContext.addFile(tokenizer)
+    tokenizer_name, end = os.path.basename(tokenizer), struct.pack("<I", end_id)
+    bits = bits_for(vocabulary_size(tokenizer, end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, file, out, at, nth = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.ids", None, 0, 0
         store, base = fs.FileSystem.from_uri(folder)
-        names, texts, n_ids = [], [], 0
+        encoder = _encoder(tokenizer_name)
+        names, parts, n_ids = [], [], 0
 
         def flush() -> pa.RecordBatch:
-            nonlocal out, at, nth, names, texts, n_ids
+            nonlocal out, at, nth, names, parts, n_ids
             if out is None:
                 store.create_dir(base, recursive=True)
                 out = store.open_output_stream(posixpath.join(base, file), compression=None)
-            block = _block(names, texts, bits)
+            block = _block(names, parts, bits)
             out.write(block)
             line = (part, nth, file, at, len(block), len(names), n_ids)
-            at, nth, names, texts, n_ids = at + len(block), nth + 1, [], [], 0
+            at, nth, names, parts, n_ids = at + len(block), nth + 1, [], [], 0
             return pa.RecordBatch.from_arrays([pa.array([v]) for v in line],
                                               names=["part", "nth", "file", "offset", "n_bytes", "n_docs", "n_ids"])
 
-        for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id"), batch.column("ids")):
-                names.append(doc_id.as_py())
-                texts.append(ids.as_py())
-                n_ids += len(texts[-1]) // 4
+        for some in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
+            doc_ids, texts = (c.to_pylist() for c in some.columns)
+            for doc_id, ids in zip(doc_ids, encoder.encode([t or "" for t in texts])):
+                names.append(doc_id)
+                parts.append(ids + end)
+                n_ids += len(parts[-1]) // 4
                 if n_ids >= BLOCK_IDS:
                     yield flush()
         if names:
@@ -168,9 +194,9 @@ def write_token_files(tokens: DataFrame, folder: str, vocabulary: int) -> DataFr
         if out:
             out.close()
 
-    order = [F.col("doc_id").asc_nulls_last(), F.col("key")]
-    blocks = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
-                    .mapInArrow(write, _INDEX), "token-blocks")
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    in_order = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = stored(in_order.mapInArrow(write, _INDEX), "token-blocks")
     return stored(running_totals(blocks, [], "part", ["nth"], "n_ids").withColumnRenamed("before", "start")
                   .drop("total"), "token-index")
 
@@ -235,7 +261,6 @@ def read_ids(index: DataFrame, folder: str, vocabulary: int, start: int, count:
 
 def stored_token_digests(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
     """Write the ids of all documents under ``folder`` and describe each one by what its file holds."""
-    vocabulary = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
-    index = write_token_files(encode_documents(docs, tokenizer, end_id), folder, vocabulary)
-    return read_token_files(index, folder, vocabulary).select(
+    index = write_token_files(docs, folder, tokenizer, end_id)
+    return read_token_files(index, folder, vocabulary_size(tokenizer, end_id)).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

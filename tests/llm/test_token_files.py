@@ -7,8 +7,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from achatlake.llm import token_files
-from achatlake.llm.token_files import (bits_for, encode_documents, pack, read_ids, read_token_files,
-                                       stored_token_digests, unpack, write_token_files)
+from achatlake.llm.token_files import (bits_for, pack, read_ids, read_token_files, stored_token_digests, unpack,
+                                       write_token_files)
 
 END = 2
 
@@ -33,7 +33,7 @@ def test_packing_is_exact_for_every_width():
 
 def expected(docs, tokenizer):
     library, start, found = Tokenizer.from_file(tokenizer), 0, []
-    for doc_id, text in sorted(docs, key=lambda d: (d[0] is None, d[0])):
+    for doc_id, text in sorted(docs, key=lambda d: (d[0] is None, d[0] or 0)):
         ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [END], dtype="<u4")
         found.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
@@ -63,11 +63,12 @@ def test_odd_rows(spark, make_docs, scratch, tokenizer):
 
 def test_any_stretch_of_ids_can_be_read_alone(spark, make_docs, scratch, tokenizer):
     docs = make_docs([(i, f"text number {i} " * (i % 50 * 40)) for i in range(200)])
-    tokens = encode_documents(docs, tokenizer, END)
     folder = f"file://{scratch}/stretch"
-    index = write_token_files(tokens, folder, 49408)
+    index = write_token_files(docs, folder, tokenizer, END)
     assert index.count() > 2
-    whole = np.concatenate([np.frombuffer(r.ids, "<u4") for r in tokens.orderBy("doc_id").collect()])
+    library = Tokenizer.from_file(tokenizer)
+    whole = np.array([i for r in docs.orderBy("doc_id").collect()
+                      for i in library.encode(r.text, add_special_tokens=False).ids + [END]])
     for start, count in ((0, 10), (65_530, 100_000), (len(whole) - 3, 10), (len(whole), 5), (5, 0)):
         assert (read_ids(index, folder, 49408, start, count) == whole[start:start + count]).all()
     last = index.orderBy(index.start.desc()).limit(1)
@@ -77,6 +78,6 @@ def test_any_stretch_of_ids_can_be_read_alone(spark, make_docs, scratch, tokeniz
 def test_forgetting_words_changes_nothing(tokenizer, monkeypatch):
     monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 3)
     encoder, library = token_files.WordEncoder(tokenizer), Tokenizer.from_file(tokenizer)
-    for text in ("one two three four", "two five", "one six seven one"):
+    for text in ("one two. three four", "two five!?", "One's six, seven ONE two."):
         want = np.array(library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        assert encoder.encode([text], b"") == [want]
+        assert encoder.encode([text]) == [want]
