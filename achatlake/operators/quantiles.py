@@ -5,8 +5,8 @@ task. ``exact_quantiles`` instead narrows the value range in a few passes:
 each pass is an ordinary grouped aggregate (per-bucket count, minimum and
 maximum, combined map-side) whose result has at most ``buckets`` rows per
 open range, which is all the driver ever receives. A range is settled when
-its bucket holds a single value, or when it holds few enough rows to list
-its distinct values.
+it holds a single value. As its lowest and highest value never share a bucket,
+every pass gets closer.
 
 Quantiles are linearly interpolated: with values sorted ascending
 v[0..n-1] and h = p * (n - 1), the result is
@@ -19,12 +19,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from achatlake.session import checkpoint_root
+
 DEFAULT_BUCKETS = 1 << 16
-DEFAULT_LIST_LIMIT = 100_000
-MAX_PASSES = 64
 
 
 def _values(df: DataFrame, column: str, weight: str | None) -> DataFrame:
@@ -79,8 +79,7 @@ def _interpolate(lo_val: float, hi_val: float, h: float) -> float:
 
 
 def select_ranks(values: DataFrame, open_ranges: dict[tuple[float, float], dict],
-                 buckets: int = DEFAULT_BUCKETS,
-                 list_limit: int = DEFAULT_LIST_LIMIT) -> dict[int, float]:
+                 buckets: int = DEFAULT_BUCKETS) -> dict[int, float]:
     """Values at 0-based ranks of a (x, w) frame.
 
     Each open range maps (lo, hi) to ``below`` (the weight of values under
@@ -89,28 +88,11 @@ def select_ranks(values: DataFrame, open_ranges: dict[tuple[float, float], dict]
     pass serves all of them.
     """
     found: dict[int, float] = {}
-    for _ in range(MAX_PASSES):
-        if not open_ranges:
-            break
-        settled = [(key, st) for key, st in open_ranges.items() if key[0] == key[1]]
-        for key, st in settled:
-            for r in st["ranks"]:
-                found[r] = key[0]
-            del open_ranges[key]
-        if not open_ranges:
-            break
-        small = {k: st for k, st in open_ranges.items() if st["count"] <= list_limit}
-        large = {k: st for k, st in open_ranges.items() if st["count"] > list_limit}
-        if small:
-            _settle_by_listing(values, small, found)
-            for k in small:
-                del open_ranges[k]
-        if large:
-            open_ranges = _refine(values, large, buckets)
-        else:
-            open_ranges = {}
-    if open_ranges:
-        raise RuntimeError("quantile search did not converge")
+    while open_ranges:
+        for lo, hi in [key for key in open_ranges if key[0] == key[1]]:
+            found.update(dict.fromkeys(open_ranges.pop((lo, hi))["ranks"], lo))
+        if open_ranges:
+            open_ranges = _refine(values, open_ranges, buckets)
     return found
 
 
@@ -122,28 +104,6 @@ def _range_id(ranges: list[tuple[float, float]]):
     return expr
 
 
-def _settle_by_listing(values: DataFrame, small: dict, found: dict[int, float]) -> None:
-    keys = list(small)
-    listed = (values.withColumn("rid", _range_id(keys))
-                    .where(F.col("rid").isNotNull())
-                    .groupBy("rid", "x").agg(F.sum("w").alias("w"))
-                    .collect())
-    per_range: dict[int, list[tuple[float, int]]] = {}
-    for row in listed:
-        per_range.setdefault(row["rid"], []).append((row["x"], row["w"]))
-    for rid, key in enumerate(keys):
-        st = small[key]
-        pairs = sorted(per_range.get(rid, []))
-        for r in st["ranks"]:
-            target = r - st["below"]
-            cum = 0
-            for x, w in pairs:
-                cum += w
-                if cum > target:
-                    found[r] = x
-                    break
-
-
 def _refine(values: DataFrame, large: dict, buckets: int) -> dict:
     keys = list(large)
     rid = _range_id(keys)
@@ -181,7 +141,6 @@ def _refine(values: DataFrame, large: dict, buckets: int) -> dict:
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
                     weight: str | None = None,
                     buckets: int = DEFAULT_BUCKETS,
-                    list_limit: int = DEFAULT_LIST_LIMIT,
                     persist: bool = True) -> tuple[int, list[float | None]]:
     """Row count and linearly interpolated quantiles of a numeric column.
 
@@ -201,7 +160,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
             return 0, [None for _ in probs]
         positions = [p * (n - 1) for p in probs]
         ranks = sorted({int(math.floor(h)) for h in positions} | {int(math.ceil(h)) for h in positions})
-        found = select_ranks(values, _locate(rows, ranks), buckets, list_limit)
+        found = select_ranks(values, _locate(rows, ranks), buckets)
         return n, [_interpolate(found[int(math.floor(h))], found[int(math.ceil(h))], h) for h in positions]
     finally:
         if persist:
@@ -220,3 +179,36 @@ def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float],
     qs = F.percentile_approx(F.col(column).cast("double"), list(probs), accuracy)
     return (df.where(F.col(column).isNotNull())
               .agg(F.count(F.lit(1)).alias("n_rows"), qs.alias("qs")))
+
+
+def quantiles_by_step(values: DataFrame, prob: float) -> DataFrame:
+    """An exact quantile for each of many overlapping sets of values, all from one sorted copy.
+
+    ``values`` has a number ``x`` and a struct ``stretch`` with the ``first`` and ``last`` step in which it counts.
+    Returns ``step``, ``n`` and ``q``, interpolated as above; steps without values are left out.
+
+    Distinct values are range-partitioned. Counts by partition and step tell in which partition each wanted rank
+    lies, and only there values are counted up. What is broadcast has two rows for each step.
+    """
+    checkpoint_root(values.sparkSession)
+    counted = (values.where(F.col("x").isNotNull() & ~F.isnan("x")).groupBy("x", "stretch").agg(F.count("*").alias("n"))
+               .repartitionByRange("x").checkpoint(eager=True).withColumn("part", F.spark_partition_id()))
+    runs = F.sequence("stretch.first", "stretch.last")
+    parts = (counted.groupBy("part", "stretch").agg(F.sum("n").alias("n")).withColumn("step", F.explode(runs))
+             .groupBy("step", "part").agg(F.sum("n").alias("n")))
+    by_step = Window.partitionBy("step")
+    parts = parts.withColumns({
+        "below": F.sum("n").over(by_step.orderBy("part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n"),
+        "total": F.sum("n").over(by_step)}).withColumn("at", F.lit(prob) * (F.col("total") - 1))
+    wanted = (parts.withColumn("rank", F.explode(F.array_distinct(F.array(F.floor("at"), F.ceil("at")))))
+              .where((F.col("rank") >= F.col("below")) & (F.col("rank") < F.col("below") + F.col("n")))
+              .select("step", "total", "at", "rank", "below", F.col("part").alias("in_part")))
+    reached = F.sum("n").over(Window.partitionBy("step", "rank").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
+    found = (counted.join(F.broadcast(wanted), (F.col("part") == F.col("in_part"))
+                          & F.col("step").between(F.col("stretch.first"), F.col("stretch.last")))
+             .withColumn("reached", F.col("below") + reached)
+             .where("reached > rank")
+             .groupBy("step", "total", "at", "rank").agg(F.min("x").alias("x")))
+    low, high = F.min_by("x", "rank"), F.max_by("x", "rank")
+    return found.groupBy("step", F.col("total").alias("n"), "at").agg(
+        (low + (F.col("at") - F.floor("at")) * (high - low)).alias("q")).drop("at")

@@ -24,7 +24,8 @@ from achatlake.operators.dedup import keep_first_counted
 from achatlake.plans import metrics, silver, star
 from achatlake.schemas import GOLD_SCHEMAS
 from achatlake.sources import landing
-from achatlake.sources.documents import write_collection
+from achatlake.session import work_folder
+from achatlake.sources.documents import apply_changes, write_collection
 from achatlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -53,12 +54,12 @@ def bronze_ingest(spark: SparkSession, landing_root: str, lake: Lake) -> DataFra
 
     Every row and value is kept as landed (repeats included); file order
     stays recoverable from source_file and line_no, so the rows may be
-    spread over several files (see ``landing.spread``). Returns
+    spread over several files (see ``landing.evenly_sized``). Returns
     (table_name, rows).
     """
     out = []
     for name in ("bronze_clients", "bronze_achats"):
-        rows = _write_counted(landing.spread(landing.read_landed(spark, landing_root, name)),
+        rows = _write_counted(landing.evenly_sized(landing.read_landed(spark, landing_root, name)),
                               lake.path("bronze", name))
         out.append((name, rows))
     return spark.createDataFrame(out, "table_name string, rows bigint")
@@ -73,7 +74,7 @@ def bronze_ingest_csv(spark: SparkSession, csv_folders: dict[str, str], lake: La
     """
     out = []
     for name, folder in csv_folders.items():
-        rows = _write_counted(landing.spread(landing.read_landed_csv_table(spark, folder, name)),
+        rows = _write_counted(landing.evenly_sized(landing.read_landed_csv_table(spark, folder, name)),
                               lake.path("bronze", name))
         out.append((name, rows))
     return spark.createDataFrame(out, "table_name string, rows bigint")
@@ -204,6 +205,21 @@ def publish_table(spark: SparkSession, lake: Lake, table: str, prefix: str, run_
     return table, collection, count, None
 
 
+def publish_changes(spark: SparkSession, lake: Lake, new: DataFrame, table: str, key: str,
+                    prefix: str = DEFAULT_PREFIX, run_id: str | None = None) -> DataFrame:
+    """Bring a published collection up to date by writing only changed documents, and log the publish.
+
+    ``new`` is the table as it should be, with a unique ``key``. Returns the changed documents with what
+    happened to each. The log row counts them; read the collection with ``documents.read_current``.
+    """
+    start, began = _now(), time.perf_counter()
+    changes = apply_changes(new, lake.store, prefix + table, key, work_folder(spark, "changes"))
+    end = start + dt.timedelta(seconds=time.perf_counter() - began)
+    _append_log(spark, lake, (run_id or uuid.uuid4().hex, prefix + table, start, end, (end - start).total_seconds(),
+                              changes.count(), _now()))
+    return changes
+
+
 def publish_tables(spark: SparkSession, lake: Lake, prefix: str = DEFAULT_PREFIX,
                    tables=GOLD_TABLES, run_id: str | None = None) -> DataFrame:
     """Publish gold tables as prefix + name; one failure does not stop the rest.

@@ -75,15 +75,18 @@ def kpi_monthly_growth(fact: DataFrame) -> DataFrame:
     """Growth in percent of the last month with purchases over the one before.
 
     Months are at most 121 (the ten-year window), so the last two are taken
-    from a sorted array of (month, revenue) in one small aggregate.
+    from an array of (month, revenue) in one small aggregate.
     """
     months = monthly_revenue(fact)
-    ordered = months.agg(F.sort_array(F.collect_list(F.struct("month", "ca")), asc=False).alias("m"))
-    last = F.element_at("m", 1)["ca"]
-    prev = F.element_at("m", 2)["ca"]
-    growth = F.when(F.size("m") >= 2,
-                    F.try_divide((last - prev) * F.lit(100.0), F.nullif(prev, F.lit(0.0))))
-    return ordered.select(growth.alias("taux_croissance_mensuel"))
+    ordered = months.agg(F.collect_list(F.struct("month", "ca")).alias("m"))
+    return ordered.select(growth_of_last(F.col("m")).alias("taux_croissance_mensuel"))
+
+
+def growth_of_last(months: Column) -> Column:
+    """Growth in percent from the last but one to the last of an array of (month, revenue), in any order."""
+    ordered = F.sort_array(months, asc=False)
+    last, prev = F.get(ordered, F.lit(0))["ca"], F.get(ordered, F.lit(1))["ca"]
+    return F.try_divide((last - prev) * F.lit(100.0), F.nullif(prev, F.lit(0.0)))
 
 
 def kpi_distribution(fact: DataFrame) -> DataFrame:

@@ -76,6 +76,11 @@ def outlier_population(bronze: DataFrame) -> DataFrame:
     return _population(_parsed(bronze)).select(*bronze.columns)
 
 
+def parsed_population(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The same rows with their amount and time parsed (``AMOUNT``, ``PARSED_TS``), and the columns in ``carry``."""
+    return _population(_parsed(bronze)).select("id_achat", "id_client", AMOUNT, PARSED_TS, *ORDER, *carry)
+
+
 @dataclass(frozen=True)
 class OutlierBound:
     n_rows: int

@@ -22,7 +22,7 @@ from achatlake.operators.dedup import keep_first
 from achatlake.operators.paging import paginate as _paginate
 from achatlake.operators.paging import preview as _preview
 from achatlake.operators.quantiles import approx_quantiles
-from achatlake.plans import audit, customers, freshness, metrics, silver, star
+from achatlake.plans import audit, customers, freshness, history, metrics, silver, star
 from achatlake.sources import landing
 
 _log = logging.getLogger(__name__)
@@ -250,6 +250,15 @@ def kpis(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFram
     return metrics.kpis(Inputs(spark, root, as_of).fact)
 
 
+# Midnight of the first day of each month from August 2023 to July 2026.
+MONTHLY_RUNS = tuple(f"{2023 + m // 12}-{m % 12 + 1:02}-01 00:00:00" for m in range(7, 43))
+
+
+def scheduled_runs(spark: SparkSession, root: str, clocks=MONTHLY_RUNS) -> DataFrame:
+    """The KPI row that a run at each clock reports. Without clocks, that of a run now."""
+    return history.kpis_by_run(landing.bronze_achats(spark, root), clocks or (None,))
+
+
 def revenue_per_client(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return metrics.revenue_per_client(Inputs(spark, root, as_of).sales())
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,6 @@ from achatlake.schemas import LANDED
 from achatlake.session import work_folder
 from achatlake.sources.csv import EMPTY_MARKER, READ_OPTIONS
 
-# Fields read of a CSV record. The columns wanted must be among them.
-MAX_FIELDS = 50
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -22,19 +20,13 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED[name]).parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal an under-split input round-robin over all cores.
+def evenly_sized(df: DataFrame) -> DataFrame:
+    """Deal rows out for writing, so that files are alike in size however the rows landed.
 
-    A landed file written as one row group is read by one task however large
-    it is. When a frame has fewer partitions than half the cores, it is
-    repartitioned so that writing it (and every later read of the written
-    copy) runs on all cores. Inputs already split into many partitions are
-    returned unchanged.
+    Adaptive execution splits what is too large for a file and joins what is too small for one, but leaves
+    work for every core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < cores:
-        return df.repartition(cores)
-    return df
+    return df.hint("rebalance")
 
 
 def numbered_rows(landed: DataFrame) -> DataFrame:
@@ -58,6 +50,14 @@ def store_collections(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "store_collections")
 
 
+def _header_width(spark: SparkSession, path: str, columns: list[str]) -> int:
+    """Fields of the widest header under ``path``: the line with most commas of those that name all columns."""
+    named = reduce(lambda a, b: a & b, (F.contains("value", F.lit(c)) for c in columns))
+    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    widest = spark.read.text(path).where(named).agg(F.max(commas)).first()[0]
+    return max(len(columns), (widest or 0) + 1)
+
+
 def read_landed_csv(spark: SparkSession, path: str, columns: list[str], id_columns: tuple[str, ...] = (),
                     multiline: bool = True) -> DataFrame:
     """Read headed CSV landing files into bronze rows with their file order.
@@ -71,7 +71,7 @@ def read_landed_csv(spark: SparkSession, path: str, columns: list[str], id_colum
     With ``multiline``, quoted values may hold line breaks, and each file is read by one task. Pass False
     for very large files without them, so that several tasks share a file.
     """
-    fields = [f"_c{i}" for i in range(MAX_FIELDS)]
+    fields = [f"_c{i}" for i in range(_header_width(spark, path, columns))]
     parsed = (spark.read.options(**READ_OPTIONS).option("header", "false").option("multiLine", str(multiline).lower())
               .schema(", ".join(f"{f} string" for f in fields)).csv(path))
     stored = f"{work_folder(spark, 'landed-csv')}/records"

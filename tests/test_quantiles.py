@@ -18,14 +18,14 @@ def brute(values, p):
     return lo + (h - math.floor(h)) * (hi - lo)
 
 
-@pytest.mark.parametrize("buckets,list_limit", [(4, 3), (16, 50), (1 << 16, 200_000)])
-def test_exact_matches_brute_force(spark, buckets, list_limit):
+@pytest.mark.parametrize("buckets", [2, 4, 16, 1 << 16])
+def test_exact_matches_brute_force(spark, buckets):
     rng = random.Random(7)
     values = [round(rng.uniform(0, 500), 2) for _ in range(1500)]
     values += [7.5] * 800          # one value holding a third of the rows
     values += [1e6, 2.5e6, 0.0, 0.0]
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
-    n, got = exact_quantiles(df, "x", PROBS, buckets=buckets, list_limit=list_limit)
+    n, got = exact_quantiles(df, "x", PROBS, buckets=buckets)
     assert n == len(values)
     for p, g in zip(PROBS, got):
         assert g == pytest.approx(brute(values, p), rel=1e-12, abs=1e-12)
@@ -35,7 +35,7 @@ def test_weights_equal_expanded_rows(spark):
     pairs = [(1.0, 3), (2.0, 1), (10.0, 5), (4.5, 2)]
     expanded = [v for v, w in pairs for _ in range(w)]
     df = spark.createDataFrame(pairs, "x double, w long")
-    _, got = exact_quantiles(df, "x", [0.1, 0.5, 0.9], weight="w", buckets=4, list_limit=1)
+    _, got = exact_quantiles(df, "x", [0.1, 0.5, 0.9], weight="w", buckets=4)
     assert got == pytest.approx([brute(expanded, p) for p in [0.1, 0.5, 0.9]])
 
 
