@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from achatlake.llm.staging import ROW_KEY, bucket_count, running_totals, stored, with_row_keys
+from achatlake.llm.staging import ROW_KEY, bucket_count, fields, running_totals, stored, with_row_keys
 from achatlake.llm.words import word_count
 
 # A schedule is a list of (time, weight) knots over training time 0 to 1, joined by straight lines.
@@ -79,7 +79,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Repeated rows and rows without a doc_id are planned and returned one by one.
     """
     rows = with_row_keys(docs, "mixing-documents")
-    return in_training_order(rows, training_plan(rows, keep=[ROW_KEY]), ROW_KEY).drop(ROW_KEY)
+    plan = training_plan(rows.select(*fields(["doc_id", "source", "text"]), ROW_KEY), keep=[ROW_KEY])
+    return in_training_order(rows, plan, ROW_KEY).select(fields(docs.columns))
 
 
 def source_targets(sizes: DataFrame, schedules: Sequence[Schedule], share: float, most_passes: float) -> DataFrame:

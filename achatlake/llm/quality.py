@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from achatlake.llm.staging import fields
 from achatlake.llm.words import BLANKS, count_of, word_list
 
 # Characters that prose rarely uses, and the most of them that a line may have, per character.
@@ -58,7 +59,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     lines = F.col("lines")
     with_words = F.filter(lines, lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     good = F.array_join(F.filter(lines, lambda line: ~is_bad_line(line)), "\n")
-    measured = (docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"))
+    measured = (docs.select(F.struct("*").alias("document"))
                 .withColumns({"words": word_list(text), "lines": F.split(text, "\n")})
                 .withColumns({"n_words": F.size("words").cast("long"),
                               "word_chars": F.length(F.array_join("words", "")),
@@ -117,9 +118,7 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their bad lines. Keeps all columns."""
-    return (clean_lines(docs).where("kept")
-            .select(*(F.col("cleaned").alias(c) if c == "text" else F.col("document")[c].alias(c)
-                      for c in docs.columns)))
+    return clean_lines(docs).where("kept").select(fields(docs.columns, text=F.col("cleaned")))
 
 
 def quality_measures(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from achatlake.llm.staging import stored
+from achatlake.llm.staging import fields, stored
 from achatlake.session import work_folder
 
 
@@ -128,13 +128,13 @@ def without_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES)
     """
     hits = (scan_versions(docs, ledger, rules).where(F.size("spans") > 0)
             .select(F.col("doc_id").alias("_hit")).distinct())
-    text = F.col("text")
+    text = F.col("document.text")
     for rule in rules:
         text = _masked(text, rule)
-    return (docs.join(hits, F.col("doc_id").eqNullSafe(F.col("_hit")), "left")
-            .withColumn("text", F.when(F.col("_hit").isNotNull() | F.col("doc_id").isNull(), text)
-                        .otherwise(F.col("text")))
-            .drop("_hit"))
+    text = F.when(F.col("_hit").isNotNull() | F.col("document.doc_id").isNull(), text).otherwise(F.col("document.text"))
+    return (docs.select(F.struct("*").alias("document"))
+            .join(hits, F.col("document.doc_id").eqNullSafe(F.col("_hit")), "left")
+            .select(fields(docs.columns, text=text)))
 
 
 def _masked(text: Column, rule: Rule) -> Column:

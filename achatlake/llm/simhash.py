@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from achatlake.llm.components import connected_components
-from achatlake.llm.staging import ROW_KEY, send_package, stored, with_row_keys
+from achatlake.llm.staging import ROW_KEY, fields, send_package, stored, with_row_keys
 
 HASH_SEED = 42
 BITS = 64
@@ -110,12 +110,12 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2
     """
     send_package(docs)
     rows = with_row_keys(docs, "near-duplicates")
-    marked = stored(rows.select("doc_id", ROW_KEY, fingerprints(F.col("text"), shingle).alias("fingerprint")),
+    marked = stored(rows.select("document.doc_id", ROW_KEY, fingerprints(F.col("document.text"), shingle).alias("fingerprint")),
                     "fingerprints")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
     kept = (_group_members(marked, place, max_bits).groupBy("root").agg(F.min("first").alias("first"))
             .select(F.col("first")[ROW_KEY].alias("_kept")))
-    return rows.join(kept, F.col(ROW_KEY) == F.col("_kept"), "left_semi").drop(ROW_KEY)
+    return rows.join(kept, F.col(ROW_KEY) == F.col("_kept"), "left_semi").select(fields(docs.columns))
 
 
 def fingerprint_groups(docs: DataFrame) -> DataFrame:

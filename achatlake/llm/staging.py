@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark import SparkContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +34,27 @@ ROW_KEY = "_row_key"
 
 
 def with_row_keys(rows: DataFrame, purpose: str) -> DataFrame:
-    """A stored copy of ``rows`` with a number in ``ROW_KEY`` that no other row has.
+    """Each row as a struct ``document``, with a text in ``ROW_KEY`` that no other row has, the same at every read.
 
-    The numbers are written with the rows, so every later read finds the same ones.
+    Take the struct apart with :func:`fields`. Rows of stored files go by their place there. Others, such as the result of a join, are stored first.
     """
-    return stored(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), purpose)
+    place = F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    try:
+        placed = rows.select(F.struct("*").alias("document"), place.alias(ROW_KEY))
+    except AnalysisException as error:
+        if not error.getCondition().startswith("UNRESOLVED_COLUMN"):
+            raise
+    else:
+        # A join or an explode can repeat a file's rows.
+        if placed.groupBy(ROW_KEY).count().where("count > 1").isEmpty():
+            return placed
+    return stored(rows.select(F.struct("*").alias("document"),
+                              F.monotonically_increasing_id().cast("string").alias(ROW_KEY)), purpose)
+
+
+def fields(names: Sequence[str], **changed: Column) -> list[Column]:
+    """The columns ``names`` out of the struct ``document``, whatever they are called. ``changed`` replaces some."""
+    return [changed.get(n, F.col("document")[n]).alias(n) for n in names]
 
 
 def bucket_count(n_rows: int) -> int:

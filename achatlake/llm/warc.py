@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from achatlake.llm.staging import ROW_KEY, send_package, stored, with_row_keys
+from achatlake.llm.staging import ROW_KEY, fields, send_package, stored, with_row_keys
 from achatlake.session import work_folder
 
 # Payloads of at least this many bytes are stored once; later captures refer to the first.
@@ -31,6 +31,10 @@ LEAST_REVISIT_BYTES = 100
 BLOCK_LINES = 500
 FILE_BYTES = 256 << 20
 DATE = "1970-01-01T00:00:00Z"
+# Captures that a task reads back.
+TASK_CAPTURES = 5_000
+# Payloads that it holds at once.
+BATCH_BYTES = 16 << 20
 
 
 def url_key(url: str | None) -> str:
@@ -52,10 +56,15 @@ def url_key(url: str | None) -> str:
 
 
 def warc_record(fields: dict[str, object], payload: bytes) -> bytes:
-    """A WARC 1.1 record, compressed on its own so that it can be read alone."""
-    head = "".join(f"{k}: {v}\r\n" for k, v in {**fields, "Content-Length": len(payload)}.items())
+    """A WARC 1.1 record, compressed on its own so that it can be read alone.
+
+    Its content is an HTTP answer with the payload as body, as archives of web pages have it.
+    """
+    answer = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+              .encode() + payload)
+    head = "".join(f"{k}: {v}\r\n" for k, v in {**fields, "Content-Length": len(answer)}.items())
     packer = zlib.compressobj(1, wbits=31)
-    return packer.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + payload + b"\r\n\r\n") + packer.flush()
+    return packer.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + answer + b"\r\n\r\n") + packer.flush()
 
 
 def read_record(record: bytes) -> tuple[dict[str, str], bytes]:
@@ -63,7 +72,7 @@ def read_record(record: bytes) -> tuple[dict[str, str], bytes]:
     whole = zlib.decompress(record, wbits=31)
     head, _, rest = whole.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[:int(fields["Content-Length"])]
+    return fields, rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
 def write_archive(pages: DataFrame, folder: str, key: str = "page_id") -> DataFrame:
@@ -157,7 +166,7 @@ def _fields(page) -> dict[str, object]:
     revisit = page.refers_to is not None
     fields = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<urn:page:{page.name}>",
               "WARC-Date": DATE, "WARC-Target-URI": " ".join((page.url or "").split()),
-              "WARC-Payload-Digest": f"sha256:{page.digest}", "Content-Type": "text/html; charset=utf-8"}
+              "WARC-Payload-Digest": f"sha256:{page.digest}", "Content-Type": "application/http; msgtype=response"}
     if page.page_id is not None:
         fields["X-Page-ID"] = page.page_id
     if revisit:
@@ -209,7 +218,14 @@ def read_captures(wanted: DataFrame, folder: str, index: DataFrame, key: str = "
                         fetch(f"{files[at][2]}.idx", *directory[nth][1:])))}
                 if line in lines:
                     places.append(lines[line])
-            yield pd.DataFrame([_capture(*read_record(fetch(*place))) for place in sorted(places)], columns=columns)
+            found, n_bytes = [], 0
+            for place in sorted(places):
+                found.append(_capture(*read_record(fetch(*place))))
+                n_bytes += len(found[-1][-1] or b"")
+                if n_bytes > BATCH_BYTES:
+                    yield pd.DataFrame(found, columns=columns)
+                    found, n_bytes = [], 0
+            yield pd.DataFrame(found, columns=columns)
 
     @F.pandas_udf("string")
     def keys(urls: pd.Series) -> pd.Series:
@@ -217,7 +233,8 @@ def read_captures(wanted: DataFrame, folder: str, index: DataFrame, key: str = "
 
     columns = ["page_id", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"]
     requests = stored(wanted.select(keys("url").alias("key"), _record_name(key).alias("name")), "capture-requests")
-    return (requests.repartitionByRange("key", "name").sortWithinPartitions("key", "name")
+    n_tasks = -(-requests.count() // TASK_CAPTURES) or 1
+    return (requests.repartitionByRange(n_tasks, "key", "name").sortWithinPartitions("key", "name")
             .mapInPandas(read, "page_id string, record_type string, payload_digest string, payload_bytes long, "
                                "refers_to string, payload binary")
             .withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")}))
@@ -237,6 +254,6 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     Repeated pages and pages without an id come back one by one.
     """
     folder = work_folder(pages.sparkSession, "warc")
-    rows = with_row_keys(pages.select("page_id", "url", "html"), "pages")
+    rows = with_row_keys(pages, "pages").select(*fields(["page_id", "url", "html"]), ROW_KEY)
     index = write_archive(rows, folder, ROW_KEY)
     return read_captures(rows, folder, index, ROW_KEY).drop("payload")
