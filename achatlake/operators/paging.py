@@ -25,12 +25,9 @@ def paginate(df: DataFrame, key: str, skip: int = 0, limit: int = 1000) -> DataF
                     .drop("__total"))
 
 
-def preview(df: DataFrame, key: str, n: int = 100, count_name: str = "n_loaded",
-            counted: DataFrame | None = None) -> DataFrame:
+def preview(df: DataFrame, key: str, n: int = 100, count_name: str = "n_loaded") -> DataFrame:
     """The ``n`` rows with the smallest key, each with the table's row count.
 
-    The head is a per-task top-k; the count is a scalar subquery over
-    ``counted``, a cheaper frame with as many rows, if there is one.
+    The head is a per-task top-k; the count is a scalar subquery.
     """
-    head = df.orderBy(F.col(key).asc()).limit(n)
-    return head.withColumn(count_name, (df if counted is None else counted).agg(F.count(F.lit(1))).scalar())
+    return df.orderBy(F.col(key).asc()).limit(n).withColumn(count_name, df.agg(F.count(F.lit(1))).scalar())

@@ -91,8 +91,14 @@ def growth_of_last(months: Column) -> Column:
 
 def kpi_distribution(fact: DataFrame) -> DataFrame:
     """Exact median, sample standard deviation, minimum and maximum."""
-    k = kpis(fact)
-    return k.select("montant_median", "montant_std", "montant_min", "montant_max")
+    amounts = fact.select("montant").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _, (median,) = exact_quantiles(amounts, "montant", [0.5], persist=False)
+        rest = amounts.agg(F.stddev_samp("montant"), F.min("montant"), F.max("montant")).first()
+    finally:
+        amounts.unpersist()
+    return fact.sparkSession.createDataFrame([(median, *rest)], "montant_median double, montant_std double, "
+                                                                "montant_min double, montant_max double")
 
 
 def kpis(fact: DataFrame) -> DataFrame:

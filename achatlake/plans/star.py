@@ -45,6 +45,16 @@ def fact_achats(achats: DataFrame, clients: DataFrame) -> DataFrame:
     return with_period_labels(joined).select(*FACT_COLUMNS)
 
 
+def fact_of_some(some: DataFrame, clients: DataFrame) -> DataFrame:
+    """The fact rows of a small part of the purchases, with the other columns of ``some``.
+
+    Only the customers of these purchases reach the join.
+    """
+    buyers = clients.join(some.select("id_client"), "id_client", "left_semi")
+    others = [c for c in some.columns if c not in ACHATS_COLUMNS]
+    return with_period_labels(fact_join(some, buyers.select(*CLIENTS_COLUMNS))).select(*FACT_COLUMNS, *others)
+
+
 def dim_clients(clients: DataFrame) -> DataFrame:
     """Every clean customer, with or without purchases."""
     return clients.select(*CLIENTS_COLUMNS)

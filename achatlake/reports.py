@@ -193,7 +193,8 @@ def fact_join(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Dat
 
 
 def fact_achats(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return Inputs(spark, root, as_of).fact
+    """Store the purchase fact, and return the stored table."""
+    return _stored(Inputs(spark, root, as_of).fact, _new_lake(spark, "fact").path("gold", "fact_achats"))
 
 
 def dim_produits(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -399,13 +400,16 @@ def quarantine_rejects(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
 
 def paginate(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
              skip: int = 0, limit: int = 1000) -> DataFrame:
-    return _paginate(Inputs(spark, root, as_of).fact, "id_achat", skip, limit)
+    """A page of the fact by purchase id. Customers are joined to the page, not to all purchases."""
+    inputs = Inputs(spark, root, as_of)
+    return star.fact_of_some(_paginate(inputs.achats, "id_achat", skip, limit), inputs.clients)
 
 
 def preview(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, n: int = 100) -> DataFrame:
+    """The first ``n`` fact rows by purchase id, with the number of all."""
     inputs = Inputs(spark, root, as_of)
-    fact = inputs.fact.select("id_achat", "id_client", "date_achat", "montant", "produit", "pays")
-    return _preview(fact, "id_achat", n, counted=inputs.achats)
+    first = star.fact_of_some(_preview(inputs.achats, "id_achat", n), inputs.clients)
+    return first.select("id_achat", "id_client", "date_achat", "montant", "produit", "pays", "n_loaded")
 
 
 def to_json_records(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

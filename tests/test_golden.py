@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from achatlake.functions.records import to_json_records
 from achatlake.plans import metrics, silver, star
 
 import fixtures as fx
@@ -142,3 +143,27 @@ def test_bound_on_numeric_amounts_keeps_large_values(spark):
     assert bound.n_rows == len(amounts)
     text = spark.createDataFrame([(f"{v:.2f}",) for v in amounts], "montant string")
     assert silver.outlier_bound(text) == bound
+
+
+def test_single_measures(tables):
+    fact = tables["fact"]
+    assert tuple(metrics.kpi_totals(fact).first()) == (1000.0, 7, 1000.0 / 7)
+    assert tuple(metrics.kpi_distinct_clients(fact).first()) == (5,)
+    assert tuple(metrics.kpi_revenue_per_client(fact).first()) == (200.0,)
+    assert tuple(metrics.kpi_distribution(fact).first()) == (100.0, pytest.approx(138.409331), 0.0, 420.0)
+    assert tuple(metrics.kpi_distribution(fact.limit(0)).first()) == (None,) * 4
+
+
+def test_series_and_distinct_values(tables):
+    series = metrics.time_series(metrics.agg_mois(tables["fact"]), "month").orderBy("rang").collect()
+    assert [(r.rang, r.periode, r.ca_total, r.nb_achats) for r in series] == [
+        (1, "2015-03", 150.0, 1), (2, "2024-12", 100.0, 1), (3, "2025-01", 250.0, 2), (4, "2025-03", 500.0, 3)]
+    found = {tuple(r) for r in star.distinct_values(tables["achats_ordered"]).collect()}
+    assert found == {("produit", p) for p in ("Phone", "Mouse", "Tablet", "Monitor", None)} | {
+        ("date", d) for d in ("2015-03-19", "2024-12-30", "2025-01-05", "2025-01-06", "2025-03-01", "2025-03-15")}
+
+
+def test_json_records_name_every_column(tables):
+    some = tables["fact"].where("id_achat = 4").select("id_achat", "montant", "date_achat", "pays")
+    assert some.select(to_json_records(some)).first()[0] == (
+        '{"id_achat":4,"montant":80.0,"date_achat":"2025-03-01","pays":null}')
