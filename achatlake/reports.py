@@ -22,7 +22,7 @@ from achatlake.operators.dedup import keep_first
 from achatlake.operators.paging import paginate as _paginate
 from achatlake.operators.paging import preview as _preview
 from achatlake.operators.quantiles import approx_quantiles
-from achatlake.plans import audit, customers, freshness, history, metrics, silver, star
+from achatlake.plans import audit, customers, daily_bounds, freshness, history, metrics, silver, star
 from achatlake.sources import landing
 
 _log = logging.getLogger(__name__)
@@ -118,6 +118,12 @@ def amount_p99_approx(spark: SparkSession, root: str, relative_error: float = 1e
     return q.select("n_rows", F.col("qs")[0].alias("p99"), (F.col("qs")[0] * 2.0).alias("upper_bound"))
 
 
+def outlier_bound_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The approximate outlier bound as it stood after each landing day."""
+    return daily_bounds.add_landing_days(landing.bronze_achats(spark, root),
+                                         _new_lake(spark, "daily-bounds").path("silver", "outlier_bounds"))
+
+
 def filter_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Outlier-rule population rows whose amount is at most the bound."""
     inputs = Inputs(spark, root)
