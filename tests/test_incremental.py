@@ -3,10 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from achatlake.plans import metrics, silver
-from achatlake.plans.incremental import PurchaseState, refresh_daily_rollup
-from achatlake.schemas import BRONZE_ACHATS
+from achatlake.plans.incremental import ClientState, PurchaseState, refresh_daily_rollup
+from achatlake.schemas import BRONZE_ACHATS, BRONZE_CLIENTS
 from achatlake.sources.lake import VersionedTable
 
 WHEN = dt.datetime(2026, 1, 1)
@@ -72,3 +73,31 @@ def test_texts_with_a_line_break_at_the_end_are_no_dates_or_numbers(spark, end):
     good = (1, "2026-01-05", "3.00")
     bad = [(2, "2026-01-05" + end, "3.00"), (3, "2026-01-05", "3.00" + end)]
     assert silver.clean_achats(landed(spark, [good, *bad]), "2026-07-01 00:00:00").count() == 1
+
+
+def test_a_file_in_two_batches_counts_once(spark, scratch):
+    as_of = "2026-07-01 00:00:00"
+    state = PurchaseState(spark, scratch, as_of)
+    dear = landed(spark, [(900 + i, "2026-01-05", "70.00") for i in range(3)], "f1")
+    cheap = landed(spark, [(i, "2026-01-05", "10.00") for i in range(150)], "f2")
+    late = landed(spark, [(500, "2026-01-06", "30.00"), (501, "2026-01-06", "139.00")], "f3")
+    again = dear.withColumn("ingested_at", F.lit(WHEN + dt.timedelta(days=1)))  # loaded a second time: new rows
+    state.merge(dear.unionByName(cheap))
+    state.merge(late.unionByName(dear))
+    state.merge(again)
+    assert state.population().count() == 158
+    assert rows(state.read_silver().select(*silver.ACHATS_COLUMNS)) == rows(rebuilt([dear, cheap, late, again], as_of))
+
+
+def test_customers_return_when_the_clock_passes_their_date(spark, scratch):
+    # Made-up customers, one of whom signs up next year.
+    people = spark.createDataFrame([(1, "Ann", "a@x.y", "2025-01-01", "UK", "f1", 1, WHEN),
+                                    (2, "Bo", "b@x.y", "2027-03-01 12:00:00", "UK", "f1", 2, WHEN),
+                                    (2, "Bo B", "b@x.y", "2025-03-01", "UK", "f2", 1, WHEN)], BRONZE_CLIENTS)
+    nobody = people.limit(0)
+    for as_of, names in (("2026-07-01 00:00:00", ["Ann", "Bo B"]), ("2027-03-01 11:00:00", ["Ann", "Bo B"]),
+                         ("2027-03-01 12:00:00", ["Ann", "Bo"])):
+        state = ClientState(spark, scratch, as_of)
+        state.merge(people if as_of.startswith("2026") else nobody)
+        assert sorted(r.nom for r in state.read_silver().collect()) == names
+        assert rows(state.read_silver().select(*silver.CLIENTS_COLUMNS)) == rows(silver.clean_clients(people, as_of))
