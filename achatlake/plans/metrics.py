@@ -226,24 +226,30 @@ def median_approx(fact: DataFrame, relative_error: float = 1e-4) -> DataFrame:
                     F.col("qs")[2].alias("q3"))
 
 
-def distinct_clients_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buyers per month and overall (HyperLogLog++).
+# Registers of a buyer sketch, as a power of two. The standard error is 0.8 percent, and a sketch takes 16 KB at most.
+SKETCH_BITS = 14
 
-    One rollup aggregate yields the months and the overall row ('all'), so
-    the fact is read once.
+
+def daily_buyers(fact: DataFrame) -> DataFrame:
+    """Revenue, purchase count and a sketch of the buyers for each day, to be stored.
+
+    Sketches of days add up to those of weeks, months or all time, which distinct counts do not.
     """
-    rolled = fact.rollup("annee_mois").agg(
-        F.approx_count_distinct("id_client", rsd).alias("nb_clients_approx"),
-        F.count(F.lit(1)).alias("nb_achats"),
-        F.grouping("annee_mois").alias("__all"))
-    return rolled.select(F.when(F.col("__all") == 1, F.lit("all")).otherwise(F.col("annee_mois")).alias("mois"),
+    return fact.groupBy(F.col("date_achat").alias("date")).agg(
+        exact_sum("montant").alias("ca_total"), F.count(F.lit(1)).alias("nb_achats"),
+        F.hll_sketch_agg("id_client", F.lit(SKETCH_BITS)).alias("clients"))
+
+
+def buyers_by(daily: DataFrame, period: Column, name: str) -> DataFrame:
+    """Approximate distinct buyers and exact purchases by period, and over all days (period ``all``)."""
+    rolled = daily.withColumn(name, period).rollup(name).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("nb_clients_approx"), F.sum("nb_achats").alias("nb_achats"),
+        F.grouping(name).alias("__all"))
+    return rolled.select(F.when(F.col("__all") == 1, F.lit("all")).otherwise(F.col(name)).alias(name),
                          "nb_clients_approx", "nb_achats")
 
 
-def agg_jour_approx_clients(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily rollup with approximate distinct buyers (HyperLogLog++)."""
-    out = with_basket(fact.groupBy(F.col("date_achat").alias("date")).agg(
-        exact_sum("montant").alias("ca_total"),
-        F.count(F.lit(1)).alias("nb_achats"),
-        F.approx_count_distinct("id_client", rsd).alias("nb_clients_approx")))
-    return out.select("date", "ca_total", "panier_moyen", "nb_achats", "nb_clients_approx")
+def agg_jour_approx_clients(daily: DataFrame) -> DataFrame:
+    """Daily rollup with approximate distinct buyers."""
+    return with_basket(daily).select("date", "ca_total", "panier_moyen", "nb_achats",
+                                     F.hll_sketch_estimate("clients").alias("nb_clients_approx"))

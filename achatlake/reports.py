@@ -22,7 +22,7 @@ from achatlake.operators.dedup import keep_first
 from achatlake.operators.paging import paginate as _paginate
 from achatlake.operators.paging import preview as _preview
 from achatlake.operators.quantiles import approx_quantiles
-from achatlake.plans import audit, customers, daily_bounds, freshness, history, metrics, silver, star
+from achatlake.plans import audit, customers, daily_bounds, freshness, history, metrics, silver, star, storage
 from achatlake.sources import landing
 
 _log = logging.getLogger(__name__)
@@ -338,11 +338,18 @@ def kpi_median_approx(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
 
 
 def kpi_distinct_clients_approx(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.distinct_clients_approx(Inputs(spark, root, as_of).fact)
+    """Approximate distinct buyers per month and overall, from stored sketches of the days."""
+    return metrics.buyers_by(_daily_buyers(spark, root, as_of), D.month_label("date"), "mois")
 
 
 def agg_jour_approx_clients(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.agg_jour_approx_clients(Inputs(spark, root, as_of).fact)
+    """Daily rollup with approximate distinct buyers, from the same sketches."""
+    return metrics.agg_jour_approx_clients(_daily_buyers(spark, root, as_of))
+
+
+def _daily_buyers(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    return _stored(metrics.daily_buyers(Inputs(spark, root, as_of).fact),
+                   _new_lake(spark, "daily-buyers").path("gold", "daily_buyers"))
 
 
 # ---------------------------------------------------------------- customers over time
@@ -411,6 +418,15 @@ def paginate(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return star.fact_of_some(_paginate(inputs.achats, "id_achat", skip, limit), inputs.clients)
 
 
+def stored_fact_page(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                     skip: int = 2000, limit: int = 1000) -> DataFrame:
+    """Store the fact in purchase id order, then read a page of it from the few files that hold it."""
+    fact = Inputs(spark, root, as_of).fact
+    path = _new_lake(spark, "paged-fact").path("gold", "fact_achats_paged")
+    storage.write_paged(fact, path)
+    return storage.read_page(spark, path, fact.schema, skip, limit)
+
+
 def preview(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, n: int = 100) -> DataFrame:
     """The first ``n`` fact rows by purchase id, with the number of all."""
     inputs = Inputs(spark, root, as_of)
