@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,10 @@ SHARED_FILTERS = 10.0
 THINNING = 64
 # Vectors with fewer dimensions have too few directions to tell apart; all pass a single filter.
 LEAST_DIMENSIONS = 16
+# Code words of each half, and vectors, that filters are tried out on.
+TRIAL_WORDS, TRIAL_VECTORS = 2048, 100
+# Filters that trial pairs have in common, after which no more are tried.
+ENOUGH = 20_000
 # Most vectors that a task compares with as many others at once.
 BLOCK = 2000
 
@@ -45,17 +48,38 @@ class CapFilters:
 
     @classmethod
     def sized(cls, dimensions: int, n_vectors: int, least: float) -> CapFilters:
-        """Caps that narrow as the table grows, with as many directions as pairs at ``least`` then need."""
-        normal = NormalDist()
+        """Caps that narrow as the table grows, with as many directions as pairs at ``least`` then need.
+
+        How many random vectors a cap holds, and how many pairs at ``least`` it holds together, is counted on
+        trial vectors against all combinations of trial code words.
+        """
         if dimensions < LEAST_DIMENSIONS:
             return cls(dimensions, 1, -math.inf)
         passing = min(0.05, PER_FILTER / max(n_vectors, 1))
-        height = normal.inv_cdf(1 - passing)
-        above = np.linspace(height, height + 8, 4001)
-        density = np.exp(-above ** 2 / 2)
-        both = [1 - normal.cdf((height - least * x) / math.sqrt(1 - least ** 2)) for x in above]
-        joint = passing * float(np.dot(density, both) / density.sum())
-        return cls(dimensions, math.ceil(math.sqrt(SHARED_FILTERS * THINNING / joint)), height / math.sqrt(dimensions))
+        rng = np.random.default_rng(11)
+        unit = lambda rows, width: (v := rng.standard_normal((rows, width))) / np.linalg.norm(v, axis=1, keepdims=True)
+        half = dimensions // 2
+        books = unit(TRIAL_WORDS, half), unit(TRIAL_WORDS, dimensions - half)
+        scores = lambda x: (np.sort(x[:half] @ books[0].T), x[half:] @ books[1].T)
+        one = unit(TRIAL_VECTORS, dimensions)
+        sums = [scores(x) for x in one]
+        low, high = 0.0, math.sqrt(2)
+        for _ in range(30):
+            height = (low + high) / 2
+            held = sum(TRIAL_WORDS * len(b) - np.searchsorted(a, height - b).sum() for a, b in sums)
+            low, high = (height, high) if held > passing * len(one) * TRIAL_WORDS ** 2 else (low, height)
+        aside = unit(TRIAL_VECTORS, dimensions)
+        aside -= (aside * one).sum(axis=1, keepdims=True) * one
+        other = least * one + math.sqrt(1 - least ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+        together = tried = 0
+        for tried, (x, y) in enumerate(zip(one, other), start=1):
+            (a, b), (c, d) = ((v[:half] @ books[0].T, v[half:] @ books[1].T) for v in (x, y))
+            near = np.flatnonzero(a + b.max() >= high)
+            together += int(((a[near, None] + b >= high) & (c[near, None] + d >= high)).sum())
+            if tried >= 10 and together >= ENOUGH:
+                break
+        joint = max(together, 1) / (tried * TRIAL_WORDS ** 2)
+        return cls(dimensions, math.ceil(math.sqrt(SHARED_FILTERS * THINNING / joint)), high / math.sqrt(2))
 
     def decode(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All filters that the rows of ``unit`` pass: row numbers and filter numbers, by row and filter.
@@ -95,7 +119,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     other one, so no task holds a whole group, and tasks report sums, not pairs.
 
     Null, zero and non-finite vectors, and rows without a label, link with nothing. Vectors of different
-    length are not compared. Repeated rows are separate vectors with the same id. Other columns are ignored.
+    length are not compared. Rows with the same vec_id, or without one, are separate vectors; a group in which none
+    has an id has none either. Other columns are ignored. Vectors with fewer than 16 dimensions are all compared
+    with those of their label, which takes quadratic time.
     """
     send_package(vectors)
     usable = F.expr("label is not null and embedding is not null and size(embedding) > 0 "
@@ -104,7 +130,8 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     rows = stored(vectors.select("vec_id", "label", "embedding", F.coalesce(usable, F.lit(False)).alias("usable")),
                   "vectors")
     classes = stored(rows.where("usable").groupBy("label", "embedding")
-                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "vectors")
+                     .agg(F.min("vec_id").alias("first"), F.count("*").alias("n"))
+                     .withColumn("id", F.monotonically_increasing_id()), "vectors")
     shapes = classes.groupBy(F.size("embedding").alias("dimensions"), "label").count()
     sizes = shapes.groupBy("dimensions").agg(F.max("count").alias("n")).collect()
     links = None
@@ -112,18 +139,20 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         caps = CapFilters.sized(size["dimensions"], size["n"], least)
         found = _block_links(classes.where(F.size("embedding") == size["dimensions"]), caps, least)
         links = found if links is None else links.union(found)
-    single = F.lit(None).cast("long")
     if links is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     links = stored(links, "vector-links")
     roots = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    counted = (classes.join(links.groupBy("id").agg(F.sum("n_links").alias("linked")), "id", "left")
-               .join(roots, F.col("id") == F.col("node"), "left")
-               .select("label", "embedding", (F.coalesce("linked", F.lit(0)) + F.col("n") - 1).alias("n_links"),
-                       F.coalesce("root", "id").alias("root")))
-    linked = rows.where("usable").join(counted, ["label", "embedding"]).select("vec_id", "n_links", "root")
-    alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), single.alias("root"))
-    return linked.union(alone).select("vec_id", "n_links", F.coalesce("root", "vec_id").alias("component_id"))
+    grouped = stored(classes.select("id", "first", "n")
+                     .join(links.groupBy("id").agg(F.sum("n_links").alias("linked")), "id", "left")
+                     .join(roots, F.col("id") == F.col("node"), "left")
+                     .select("id", "first", (F.coalesce("linked", F.lit(0)) + F.col("n") - 1).alias("n_links"),
+                             F.coalesce("root", "id").alias("root")), "vector-groups")
+    named = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
+    counted = classes.select("id", "label", "embedding").join(grouped.join(named, "root"), "id")
+    linked = rows.where("usable").join(counted, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
+    alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id"))
+    return linked.union(alone)
 
 
 def _block_links(classes: DataFrame, caps: CapFilters, least: float) -> DataFrame:

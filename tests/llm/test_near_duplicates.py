@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from achatlake.llm.components import connected_components
 from achatlake.llm.simhash import close_fingerprints, near_duplicate_groups, without_near_duplicates
-from achatlake.llm.vectors import similar_vectors
+from achatlake.llm.vectors import CapFilters, similar_vectors
 
 
 def smallest_reachable(nodes, links):
@@ -131,3 +131,26 @@ def test_a_large_group_of_close_vectors_is_compared_in_blocks(spark, monkeypatch
     rows = [(i, [float(x) for x in (centre + 0.1 * rng.standard_normal(64)).astype("float32")], 0) for i in range(150)]
     rows += [(200 + i, rows[0][1], 0) for i in range(30)]
     check_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+
+
+def test_filters_catch_close_pairs_at_any_size():
+    """Of pairs just close enough, nearly all share a filter, also among ten million vectors of a label."""
+    rng, least = np.random.default_rng(12), 0.93
+    one, other = rng.standard_normal((2, 100, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other = least * one + (1 - least ** 2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    for n in (5_000, 1_000_000, 10_000_000):
+        row, passed = CapFilters.sized(64, n, least).decode(np.vstack([one, other]))
+        own = [set(passed[row == i]) for i in range(200)]
+        assert sum(bool(a & b) for a, b in zip(own, own[100:])) >= 97
+        assert 8 < len(passed) / 200 < 60
+
+
+def test_vectors_with_shared_or_missing_ids(spark):
+    close = [[1.0, i / 100] + [0.0] * 20 for i in range(4)]
+    rows = [(7, close[0], 1), (7, close[1], 1), (9, close[2], 1), (None, close[3], 1), (7, [0.0, 1.0] + [0.0] * 20, 1),
+            (None, close[0], 2), (None, close[1], 2), (None, None, 1)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (7, 3, 7), (7, 3, 7), (9, 3, 7), (None, 3, 7), (7, 0, 7), (None, 1, None), (None, 1, None), (None, 0, None)]))
