@@ -24,3 +24,10 @@ def test_whole_collections_are_compressed(spark, scratch, monkeypatch):
     assert sum(map(os.path.getsize, files)) < 20_000 * 10
     assert documents.read_collection(spark, scratch, "t", rows.schema).exceptAll(rows).isEmpty()
     assert documents.read_collection(spark, scratch, "t", rows.schema).count() == 20_000
+
+
+def test_a_first_row_carries_its_place_once(spark):
+    rows = spark.createDataFrame([(1, "b", 1, "x"), (1, "a", 2, "y"), (2, "a", 1, None)], "id int, file string, line int, v string")
+    first = keep_first_counted(rows, ["id"], ["file", "line"], "n")
+    assert sorted(map(tuple, first.collect())) == [(1, "a", 2, "y", 2), (2, "a", 1, None, 1)]
+    assert plan(first).count("file, file#") == 1  # its name and its value
