@@ -15,6 +15,14 @@ def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_rows_that_are_spread_evenly_are_not_shuffled_on_landing(spark):
+    rows = spark.range(0, 8000, 1, 8)
+    assert "Rebalance" not in plan(landing.evenly_sized(rows))
+    assert "Rebalance" in plan(landing.evenly_sized(rows.coalesce(1)))
+    assert "Rebalance" in plan(landing.evenly_sized(rows.where("id < 1000")))
+    assert landing.evenly_sized(rows.limit(0)).count() == 0
+
+
 def test_whole_collections_are_compressed(spark, scratch, monkeypatch):
     monkeypatch.setattr(documents, "FILE_DOCUMENTS", 6000)
     rows = spark.range(20_000).select("id", (F.col("id") % 7).alias("a_rather_long_field_name"))
