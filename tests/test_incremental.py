@@ -101,3 +101,13 @@ def test_customers_return_when_the_clock_passes_their_date(spark, scratch):
         state.merge(people if as_of.startswith("2026") else nobody)
         assert sorted(r.nom for r in state.read_silver().collect()) == names
         assert rows(state.read_silver().select(*silver.CLIENTS_COLUMNS)) == rows(silver.clean_clients(people, as_of))
+
+
+def test_a_merge_judges_only_known_purchases_anew(spark, scratch):
+    state = PurchaseState(spark, scratch, "2026-07-01 00:00:00")
+    state.merge(landed(spark, [(i, "2026-01-05", "10.00") for i in range(50)], "f2"), "a")
+    state.merge(landed(spark, [(i, "2026-01-06", "10.00") for i in range(49, 90)], "f1"), "b")
+    assert [r.id_achat for r in spark.read.parquet(f"{scratch}/revised/version=1").collect()] == [49]
+    changed = [(r.id_achat, r.date_achat.day) for r in state.changed_since(0).collect()]
+    assert sorted(changed) == [(49, 5), *((i, 6) for i in range(49, 90))]
+    assert state.changed_since(1).isEmpty() and state.read_silver().count() == 90
