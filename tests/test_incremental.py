@@ -103,6 +103,18 @@ def test_customers_return_when_the_clock_passes_their_date(spark, scratch):
         assert rows(state.read_silver().select(*silver.CLIENTS_COLUMNS)) == rows(silver.clean_clients(people, as_of))
 
 
+def test_a_merge_shuffles_stored_customers_once(spark, scratch, monkeypatch):
+    people = spark.createDataFrame([(i, "Ann", "a@x.y", "2025-01-01", "UK", "f2", i, WHEN) for i in range(4)], BRONZE_CLIENTS)
+    state = ClientState(spark, scratch, "2026-07-01 00:00:00")
+    state.merge(people)
+    commit, stored = VersionedTable.commit, []
+    monkeypatch.setattr(VersionedTable, "commit", lambda self, s, df: stored.append(df) or commit(self, s, df))
+    state.merge(people.where("id_client > 1").withColumns({"source_file": F.lit("f1"), "nom": F.lit("Bo")}))
+    plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Window [") == 1
+    assert sorted((r.id_client, r.nom) for r in state.read_silver().collect()) == [(0, "Ann"), (1, "Ann"), (2, "Bo"), (3, "Bo")]
+
+
 def test_a_merge_judges_only_known_purchases_anew(spark, scratch):
     state = PurchaseState(spark, scratch, "2026-07-01 00:00:00")
     state.merge(landed(spark, [(i, "2026-01-05", "10.00") for i in range(50)], "f2"), "a")
