@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from achatlake.plans import metrics, silver
+from achatlake.plans import incremental, metrics, silver
 from achatlake.plans.incremental import ClientState, PurchaseState, refresh_daily_rollup
 from achatlake.schemas import BRONZE_ACHATS, BRONZE_CLIENTS
 from achatlake.sources.lake import VersionedTable
@@ -123,3 +123,15 @@ def test_a_merge_judges_only_known_purchases_anew(spark, scratch):
     changed = [(r.id_achat, r.date_achat.day) for r in state.changed_since(0).collect()]
     assert sorted(changed) == [(49, 5), *((i, 6) for i in range(49, 90))]
     assert state.changed_since(1).isEmpty() and state.read_silver().count() == 90
+
+
+@pytest.mark.parametrize("few_ids, stored", ((1_000_000, 11), (0, 41)))
+def test_a_merge_stores_only_the_rows_it_chose(spark, scratch, monkeypatch, few_ids, stored):
+    monkeypatch.setattr(incremental, "FEW_IDS", few_ids)
+    batches = [landed(spark, [(i, f"2026-01-0{n}", "10.00") for i in range(n * 10, n * 10 + 11)], f"f{9 - n}") for n in range(1, 5)]
+    state = PurchaseState(spark, scratch, "2026-07-01 00:00:00")
+    for n, batch in enumerate(batches, 1):
+        state.merge(batch)
+        assert rows(state.read_silver().select(*silver.ACHATS_COLUMNS)) == rows(rebuilt(batches[:n], "2026-07-01 00:00:00"))
+    assert state.read_silver(1).count() == 21
+    assert state.silver.rows == stored
