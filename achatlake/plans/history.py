@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +70,20 @@ def _stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def _runs_before(time: str, limits, or_equal: bool = False) -> Column:
-    """How many limits lie before a time, or at it."""
-    passed = (limit <= F.col(time) if or_equal else limit < F.col(time) for limit in limits)
-    return reduce(lambda a, b: a + b, (F.coalesce(p.cast("int"), F.lit(0)) for p in passed))
+    """How many limits, given in ascending order, lie before a time, or at it. A null time has none before it.
+
+    The place is found by halving, so that many runs cost each row a few comparisons.
+    """
+    limits = list(limits)
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        passed = limits[middle] <= F.col(time) if or_equal else limits[middle] < F.col(time)
+        return F.when(passed, search(middle + 1, high)).otherwise(search(low, middle))
+
+    return search(0, len(limits))
 
 
 def _stretch(first: str | Column, last: int | Column) -> Column:

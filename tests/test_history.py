@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from achatlake.operators.quantiles import quantiles_by_step
 from achatlake.plans import metrics, silver
-from achatlake.plans.history import kpis_by_run
+from achatlake.plans.history import _runs_before, kpis_by_run
 from achatlake.reports import MONTHLY_RUNS
 from achatlake.schemas import BRONZE_ACHATS
 from achatlake.sources import landing
@@ -51,6 +51,17 @@ def test_without_a_clock_the_run_is_now(spark):
     assert tuple(row)[1:] == (0, 0.0, 0, None, 0, None, None, None, None, None, None)
 
 
+def test_a_time_is_compared_with_few_clocks(spark):
+    days = [F.lit(dt.datetime(2025, 1, d)).cast("timestamp_ntz") for d in range(1, 9)]
+    rows = spark.createDataFrame([(t,) for t in (None, dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 3), dt.datetime(2025, 1, 3, 1),
+                                                 dt.datetime(2026, 1, 1))], "t timestamp_ntz")
+    assert [r[0] for r in rows.select(_runs_before("t", days)).collect()] == [0, 0, 2, 3, 8]
+    assert [r[0] for r in rows.select(_runs_before("t", days, or_equal=True)).collect()] == [0, 0, 3, 3, 8]
+    unread = F.raise_error(F.lit("compared with every clock")).cast("timestamp_ntz")
+    early = rows.where("t < '2025-01-04'").select(_runs_before("t", [*days[:7], unread]))
+    assert [r[0] for r in early.collect()] == [0, 2, 3]
+
+
 def test_quantiles_of_overlapping_stretches(spark):
     chance = random.Random(9)
     rows = [(chance.choice([1.5, float(chance.randrange(300)), None]), tuple(sorted(chance.choices(range(5), k=2))))
